@@ -110,3 +110,28 @@ def audit(scored: DataFrame, key: str, prefix: str) -> DataFrame:
 
 def as_date_text(col: Column) -> Column:
     return format_date(col)
+
+
+def collect_predictions(
+    df: DataFrame, key: str = "vehicle_id", label: str = "days", prediction: str = "prediction"
+) -> DataFrame:
+    """One row per vehicle with ``records``: ``(days, pred_days)`` per scored row, repeats
+    kept, ordered by whole predicted days and then the label."""
+    pred_days = whole_days(F.col(prediction))
+    return group_records(
+        df.withColumn("_pred_days", pred_days), key,
+        {"days": F.col(label).cast("double"), "pred_days": F.col("_pred_days")},
+        [F.col("_pred_days"), F.col(label)],
+    )
+
+
+def record_fields(df: DataFrame, as_of=None, label: str = "days",
+                  prediction: str = "prediction") -> DataFrame:
+    """Adds the printed fields of a held-out record: ``days_infer``, ``predicted_days`` and
+    ``predicted_date`` as text."""
+    fc = with_forecast(df, as_of, prediction)
+    return fc.withColumns({
+        "days_infer": F.col(label).cast("double").cast("string"),
+        "predicted_days_text": F.col("predicted_days").cast("string"),
+        "predicted_date_text": format_date(F.col("predicted_date")),
+    })

@@ -9,17 +9,20 @@ starting offset. The sorted rows are checkpointed once so both passes see the sa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_forecast.session import work_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def global_positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """``df`` with ``name``: 0-based position of each row in ``order`` (a total order)."""
+    work_dir(df.sparkSession)
     ranked = (
         df.orderBy(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = (F.col("_row_id") >> 33).alias("_part")
+    part = F.shiftright(F.col("_row_id"), 33).alias("_part")
     local = (F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))).alias("_local")
     sizes = ranked.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total is small, so a single-task window is fine here.

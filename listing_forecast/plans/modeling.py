@@ -23,7 +23,8 @@ from listing_forecast.plans.tables import (
     ListingTables, boosted_heldout_rows, forest_rows, test_side, training_side,
 )
 from listing_forecast.functions.dates import format_date
-from listing_forecast.session import fresh_path
+from listing_forecast.functions.export import export_key as make_export_key
+from listing_forecast.session import fresh_path, materialize
 
 # Run date used by the named queries: the inventory date of the listing feeds they read.
 RUN_DATE = dt.date(2017, 6, 12)
@@ -114,7 +115,7 @@ def compare_boosted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
             parts.append(scored)
         both = parts[0].unionByName(parts[1])
         result = metrics(both, by=["model", "side"], columns=("n_rows", "rmse", "mae", "mse", "r2"))
-        return result.checkpoint()
+        return materialize(result)
     finally:
         rows.unpersist()
 
@@ -230,6 +231,12 @@ def heldout_key_value_export(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
     return key_value_rows(records, "vehicle_id", prefix)
 
 
+def export_key(spark: SparkSession, data_dir: str, prefix: str = KEY_PREFIX) -> DataFrame:
+    """Quoted, prefixed export key of every distinct scorable active vehicle."""
+    ids = ListingTables(spark, data_dir).active_clean().select("vehicle_id").distinct()
+    return ids.select("vehicle_id", make_export_key(F.col("vehicle_id"), prefix).alias("key"))
+
+
 def scored_vehicle_audit(spark: SparkSession, data_dir: str, prefix: str = KEY_PREFIX) -> DataFrame:
     """Rows, distinct vehicles and export keys of the scorable active listings."""
     from listing_forecast.operators.forecasts import audit

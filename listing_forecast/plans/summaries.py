@@ -10,6 +10,7 @@ from listing_forecast.operators.features import (
     vector_parts,
 )
 from listing_forecast.operators.models import spread
+from listing_forecast.session import materialize
 from listing_forecast.plans.tables import (
     ListingTables, boosted_heldout_rows, forest_rows, training_side,
 )
@@ -81,7 +82,7 @@ def feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
         for stage in stages:
             encoded = stage.transform(encoded)
         parts = vector_parts(encoded.select("file_name", "line_no", FEATURES))
-        return parts.select("file_name", "line_no", "size", "indices", "values").checkpoint()
+        return materialize(parts.select("file_name", "line_no", "size", "indices", "values"))
     finally:
         train.unpersist()
 
