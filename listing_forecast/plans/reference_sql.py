@@ -322,4 +322,6 @@ def reference_sql() -> dict:
         "unseen_active_categories": UNSEEN_ACTIVE_CATEGORIES,
         "scored_vehicle_audit": SCORED_VEHICLE_AUDIT,
         "export_key": EXPORT_KEY,
+        "stream_ingest_history_files": HISTORY_INGEST,
+        "stream_market_days_summary": DAYS_ON_SALE_BY_MARKET,
     }
