@@ -20,7 +20,7 @@ from listing_forecast.operators.models import (
 )
 from listing_forecast.plans import jobs
 from listing_forecast.plans.tables import (
-    ListingTables, boosted_heldout_rows, forest_rows, test_side, training_side,
+    ListingTables, boosted_heldout_rows, forest_rows, held_out_side, training_side,
 )
 from listing_forecast.functions.dates import format_date
 from listing_forecast.functions.export import export_key as make_export_key
@@ -48,19 +48,19 @@ def _forest(spark, data_dir):
 def fit_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the boosted preset (5 trees, depth 3, step 0.001)."""
     model, rows = _boosted(spark, data_dir)
-    return score(model, test_side(rows), keep=ROW_KEYS)
+    return score(model, held_out_side(rows), keep=ROW_KEYS)
 
 
 def fit_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the forest preset (3 trees, depth 3)."""
     model, rows = _forest(spark, data_dir)
-    return score(model, test_side(rows), keep=ROW_KEYS)
+    return score(model, held_out_side(rows), keep=ROW_KEYS)
 
 
 def forecast_heldout_flat(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
     """On what date will each held-out listed vehicle sell? One flat row per listing row."""
     model, rows = _forest(spark, data_dir)
-    scored = score(model, test_side(rows), keep=["vehicle_id"])
+    scored = score(model, held_out_side(rows), keep=["vehicle_id"])
     return with_forecast(scored, as_of).select(
         "vehicle_id", "as_of_date", "predicted_days", "predicted_date"
     )
@@ -70,7 +70,7 @@ def boosting_iteration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE and MAE of the boosted model cut to its first 1..n trees."""
     model, rows = _boosted(spark, data_dir)
     n = len(model.stages[-1].trees)
-    staged = staged_predictions(model, test_side(rows), keep=["days"])
+    staged = staged_predictions(model, held_out_side(rows), keep=["days"])
     per_stage = staged.select(
         "days",
         F.explode(F.array(*[
@@ -95,7 +95,7 @@ def residuals_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = _boosted(spark, data_dir)
-    return score(model, test_side(rows), keep=["dma_code", "days"])
+    return score(model, held_out_side(rows), keep=["dma_code", "days"])
 
 
 def compare_boosted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "boosted_model")
     save_model(model, path)
     loaded = load_model(path)
-    test = test_side(rows).select("file_name", "line_no", *CATEGORICAL, *NUMERIC_WITH_VIEWS)
+    test = held_out_side(rows).select("file_name", "line_no", *CATEGORICAL, *NUMERIC_WITH_VIEWS)
     before = model.transform(test).withColumnRenamed("prediction", "before")
     both = loaded.transform(before.select("file_name", "line_no", *CATEGORICAL,
                                           *NUMERIC_WITH_VIEWS, "before"))
@@ -226,7 +226,7 @@ def heldout_key_value_export(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
                              prefix: str = KEY_PREFIX) -> DataFrame:
     """Held-out forest predictions with their true days, one key/value line per vehicle."""
     model, rows = _forest(spark, data_dir)
-    scored = score(model, test_side(rows), keep=["vehicle_id", "days"])
+    scored = score(model, held_out_side(rows), keep=["vehicle_id", "days"])
     records = prediction_records(scored, "vehicle_id", as_of, with_label=True)
     return key_value_rows(records, "vehicle_id", prefix)
 
@@ -271,7 +271,7 @@ def sql_view_query(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFr
     actual and predicted days per market area."""
     t = ListingTables(spark, data_dir)
     model, rows = _forest(spark, data_dir)
-    forecasts = with_forecast(score(model, test_side(rows), keep=["file_name", "line_no"]), as_of)
+    forecasts = with_forecast(score(model, held_out_side(rows), keep=["file_name", "line_no"]), as_of)
     return spark.sql(
         """
         SELECT p.dma_code,

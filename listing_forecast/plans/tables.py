@@ -118,11 +118,11 @@ def training_side(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("side") == "train")
 
 
-def test_side(rows: DataFrame) -> DataFrame:
+def held_out_side(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("side") == "test")
 
 
 __all__ = [
     "ListingTables", "boosted_heldout_rows", "boosted_active_rows", "forest_rows",
-    "training_side", "test_side", "CATEGORICAL",
+    "training_side", "held_out_side", "CATEGORICAL",
 ]

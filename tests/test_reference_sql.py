@@ -1,0 +1,48 @@
+"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+
+import duckdb
+import pytest
+
+from listing_forecast.plans import ingest, modeling, summaries
+from listing_forecast.plans.reference_sql import reference_sql
+
+from helpers import normalized
+
+QUERIES = {
+    **{name: getattr(ingest, name) for name in (
+        "history_header_removal", "history_parse", "history_short_lines", "snapshot_parse",
+        "history_duplicate_lines", "history_filter_report", "history_ingest", "snapshot_ingest",
+        "active_ingest", "active_merged_read", "active_ordinal_projection",
+        "required_columns_filter", "days_range_filter", "make_allow_filter", "year_allow_filter",
+        "lenient_numeric_cast", "zero_fill_numeric", "drop_incomplete_rows",
+        "hash_train_test_split", "preview_rows",
+    )},
+    **{name: getattr(summaries, name) for name in (
+        "days_on_sale_by_market", "days_on_sale_by_make_year", "repeated_vehicle_report",
+        "active_inventory_by_market", "snapshot_latest_per_vehicle", "category_index",
+        "one_hot_encoding", "category_cardinality", "unseen_active_categories",
+    )},
+    "scored_vehicle_audit": modeling.scored_vehicle_audit,
+    "export_key": modeling.export_key,
+}
+
+
+def duck(sf_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("history_lines", "snapshot_lines", "active_listings"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, sf_small, name):
+    sql = reference_sql()[name]
+    got_df = QUERIES[name](spark, sf_small)
+    cur = duck(sf_small).execute(sql)
+    assert list(got_df.columns) == [d[0] for d in cur.description]
+    assert normalized(got_df.collect()) == normalized(cur.fetchall())
+
+
+def test_every_reference_sql_has_a_query():
+    assert set(reference_sql()) - {"stream_ingest_history_files", "stream_market_days_summary"} <= set(QUERIES)
