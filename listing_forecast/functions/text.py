@@ -10,12 +10,12 @@ spaces.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a field.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# The characters trimmed from both ends of a field: U+0000 to U+0020.
+EDGE_CONTROLS = "".join(chr(code) for code in range(0x21))
 
 
 def _without_trailing_commas(value: Column) -> Column:
-    return F.regexp_replace(value, r",+\z", "")
+    return F.rtrim(value, F.lit(","))
 
 
 def field_array(value: Column) -> Column:
@@ -34,6 +34,13 @@ def field_count(value: Column) -> Column:
     )
 
 
+def count_from_fields(value: Column, fields: Column) -> Column:
+    """:func:`field_count` from a line and its :func:`field_array`, without splitting again."""
+    only_commas = value.contains(",") & (F.size(fields) == 1) & (F.get(fields, 0) == "")
+    return F.when(only_commas, F.lit(0)).otherwise(F.size(fields)).cast("int")
+
+
 def trim_controls(field: Column) -> Column:
-    """Remove U+0000 to U+0020 from both ends of a text field."""
-    return F.regexp_replace(field, _EDGE_CONTROLS, "")
+    """Remove U+0000 to U+0020 from both ends of a text field (a character-set trim, not a
+    regular expression)."""
+    return F.btrim(field, F.lit(EDGE_CONTROLS))

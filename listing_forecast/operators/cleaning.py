@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from listing_forecast.constants import ACCEPTED_MAKES, ACCEPTED_YEARS, MAX_DAYS, MIN_DAYS
 from listing_forecast.functions.numbers import lenient_number
-from listing_forecast.functions.text import field_array, field_count, trim_controls
 from listing_forecast.sources.layouts import HISTORY, SNAPSHOT, Layout
-from listing_forecast.sources.lines import header_flag
+from listing_forecast.sources.lines import header_flag, split_lines
 
 TEXT_COLUMNS = ("vehicle_id", "dma_code", "make_id", "make_model_id", "model_year", "trim_id",
                 "total_vehicles")
@@ -85,28 +84,21 @@ def drop_incomplete(df: DataFrame, columns) -> DataFrame:
     return df.na.drop(how="any", subset=list(columns))
 
 
-def _position_fields(layout: Layout) -> dict:
-    fields = field_array(F.col("value"))
-    return {name: trim_controls(F.get(fields, pos)) for name, pos in layout.fields}
-
-
 def rejection_rule(layout: Layout, header: "str | None") -> Column:
-    """First ingest rule a raw line fails (``header`` included), or null for a clean line."""
-    f = _position_fields(layout)
+    """First ingest rule a split line fails (``header`` included), or null for a clean line.
+    Works on the output of :func:`split_lines`."""
     return (
         F.when(header_flag(header), F.lit("header"))
-        .when(field_count(F.col("value")) < layout.min_fields, F.lit("short_line"))
-        .when(~days_in_range(f["days"]), F.lit("days_invalid"))
-        .when(~is_allowed(f["make_id"], ACCEPTED_MAKES), F.lit("make_not_allowed"))
+        .when(F.col("n_fields") < layout.min_fields, F.lit("short_line"))
+        .when(~days_in_range(F.col("days")), F.lit("days_invalid"))
+        .when(~is_allowed(F.col("make_id"), ACCEPTED_MAKES), F.lit("make_not_allowed"))
     )
 
 
 def classify_lines(lines: DataFrame, layout: Layout, header: "str | None") -> DataFrame:
     """Every line with its trimmed text fields and ``rule`` (null for clean lines)."""
-    f = _position_fields(layout)
-    return lines.select(
-        "file_name", "line_no", "value",
-        *[f[name].alias(name) for name in layout.columns],
+    return split_lines(lines, layout).select(
+        "file_name", "line_no", "value", *layout.columns,
         rejection_rule(layout, header).alias("rule"),
     )
 
@@ -139,16 +131,15 @@ def clean_snapshot(lines: DataFrame, header: "str | None") -> DataFrame:
 
 
 def report_outcome(layout: Layout, header: "str | None") -> Column:
-    """Outcome of a raw line for the quality report: the rejection rule, else the first of the
-    stricter forest rules it fails, else ``kept``."""
-    f = _position_fields(layout)
+    """Outcome of a split line for the quality report: the rejection rule, else the first of
+    the stricter forest rules it fails, else ``kept``."""
     numbers_missing = F.lit(False)
     for c in numeric_columns(layout):
         if c != "days":
-            numbers_missing = numbers_missing | lenient_number(f[c]).isNull()
+            numbers_missing = numbers_missing | lenient_number(F.col(c)).isNull()
     return F.coalesce(
         rejection_rule(layout, header),
-        F.when(~is_allowed(f["model_year"], ACCEPTED_YEARS), F.lit("year_not_allowed"))
+        F.when(~is_allowed(F.col("model_year"), ACCEPTED_YEARS), F.lit("year_not_allowed"))
         .when(numbers_missing, F.lit("numeric_missing"))
         .otherwise(F.lit("kept")),
     )
@@ -160,9 +151,9 @@ def outcome_counts(lines: DataFrame, layout: Layout, header: "str | None") -> Da
     A single global aggregate with one conditional count per outcome, unpivoted afterwards, so
     there is no join and no shuffle of lines.
     """
-    outcome = report_outcome(layout, header)
-    counts = lines.agg(
-        *[F.count_if(outcome == F.lit(o)).alias(o) for o in REPORT_OUTCOMES]
+    outcomes = split_lines(lines, layout).select(report_outcome(layout, header).alias("outcome"))
+    counts = outcomes.agg(
+        *[F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in REPORT_OUTCOMES]
     )
     stack = ", ".join(f"'{o}', `{o}`" for o in REPORT_OUTCOMES)
     return counts.selectExpr(f"stack({len(REPORT_OUTCOMES)}, {stack}) as (outcome, n_lines)")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.features import FEATURES, fit_encoding, vec_col
+from listing_forecast.session import spread
 
 PREDICTION = "prediction"
 
@@ -90,19 +91,6 @@ def fit_model(train: DataFrame, spec: FeatureSpec, settings) -> PipelineModel:
     return PipelineModel(stages=[*stages, fitted])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has task slots.
-
-    Tree training makes several passes over its rows; a small input read as one file split would
-    otherwise train in a single task. Inputs that already have enough partitions, as at scale,
-    are left alone, so no shuffle is added there.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def required_columns(model: PipelineModel) -> list:
     """Input columns the model reads, in order: the categorical codes, then the numbers."""
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))

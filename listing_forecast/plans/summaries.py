@@ -9,8 +9,7 @@ from listing_forecast.operators.features import (
     FEATURES, category_counts, category_index as index_categories, fit_encoding, one_hot_layout,
     vector_parts,
 )
-from listing_forecast.operators.models import spread
-from listing_forecast.session import materialize
+from listing_forecast.session import materialize, spread
 from listing_forecast.plans.tables import (
     ListingTables, boosted_heldout_rows, forest_rows, training_side,
 )

@@ -44,3 +44,17 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    A small table stored as one file split would otherwise be parsed, and a model trained, in a
+    single task. Rows are spread round-robin only when the input has fewer partitions than
+    slots; large inputs, which already arrive in many splits, are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -12,15 +12,19 @@ differently (other case, a byte-order mark, an extra field) stay and fall out as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_forecast.functions.text import field_array, field_count, trim_controls
+from listing_forecast.functions.text import (
+    count_from_fields, field_array, field_count, trim_controls,
+)
+from listing_forecast.session import spread
 from listing_forecast.sources.layouts import Layout
 
 LINE_COLUMNS = ("file_name", "line_no", "value")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A line table stored as Parquet. Raises when the path does not exist."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """A line table stored as Parquet, spread over the cluster's task slots when it arrives in
+    fewer splits than that. Raises when the path does not exist."""
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
@@ -43,16 +47,15 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_of(lines: DataFrame) -> "str | None":
-    """Value of line 1 of the smallest file name, or ``None`` when that file has no line 1.
+    """The header: line 1 of the smallest file name, or ``None`` for an empty table.
 
-    One partial aggregate over the table; only the single header string reaches the driver.
+    Only first lines are aggregated (the filter reaches the scan), and only the single header
+    string reaches the driver.
     """
-    first = lines.agg(
-        F.min(F.struct("file_name", "line_no", "value")).alias("first")
+    first = lines.where(F.col("line_no") == 1).agg(
+        F.min(F.struct("file_name", "value")).alias("first")
     ).first()["first"]
-    if first is None or first["line_no"] != 1:
-        return None
-    return first["value"]
+    return None if first is None else first["value"]
 
 
 def drop_header(lines: DataFrame, header: "str | None") -> DataFrame:
@@ -74,10 +77,21 @@ def with_field_count(lines: DataFrame) -> DataFrame:
     return lines.withColumn("n_fields", field_count(F.col("value")))
 
 
-def parse_columns(layout: Layout, value: Column = None) -> list:
-    """The layout's fields of a line as trimmed text columns; empty fields stay empty strings."""
-    fields = field_array(F.col("value") if value is None else value)
-    return [trim_controls(F.get(fields, pos)).alias(name) for name, pos in layout.fields]
+def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Every line with ``n_fields`` and the layout's fields as trimmed text (null past the end).
+
+    Each line is split once. The parsed fields come out of a one-row generator, so later
+    filters on them are applied to the parsed values instead of being pushed down to the scan
+    and re-splitting the raw text once per condition.
+    """
+    value = F.col("value")
+    split = lines.select(*LINE_COLUMNS, field_array(value).alias("_fields"))
+    fields = F.col("_fields")
+    parsed = F.struct(
+        count_from_fields(value, fields).alias("n_fields"),
+        *[trim_controls(F.get(fields, pos)).alias(name) for name, pos in layout.fields],
+    )
+    return split.select(*LINE_COLUMNS, F.inline(F.array(parsed)))
 
 
 def short_lines(lines: DataFrame, layout: Layout, header: "str | None") -> DataFrame:
@@ -93,9 +107,10 @@ def parse_lines(
 ) -> DataFrame:
     """Non-header lines with enough fields, as ``file_name, line_no`` and the layout's text fields.
 
-    Lines that are too short are left out; see :func:`short_lines` for the quarantine.
+    Empty fields stay empty strings. Lines that are too short are left out; see
+    :func:`short_lines` for the quarantine.
     """
-    body = drop_header(lines, header)
-    long_enough = body.where(field_count(F.col("value")) >= layout.min_fields)
+    parsed = split_lines(drop_header(lines, header), layout)
+    long_enough = parsed.where(F.col("n_fields") >= layout.min_fields)
     extra = ["value"] if keep_value else []
-    return long_enough.select("file_name", "line_no", *parse_columns(layout), *extra)
+    return long_enough.select("file_name", "line_no", *layout.columns, *extra)
