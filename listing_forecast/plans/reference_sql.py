@@ -288,6 +288,48 @@ SELECT vehicle_id, '"otb::' || vehicle_id || '"' AS key
 FROM (SELECT DISTINCT vehicle_id FROM active_ingest)"""
 
 
+FEATURE_ASSEMBLY = COMMON + """
+, layout AS (
+  SELECT "column", value,
+         CASE WHEN "index" < count(*) OVER (PARTITION BY "column") - 1 THEN "index" END AS slot,
+         count(*) OVER (PARTITION BY "column") - 1 AS width
+  FROM category_index
+), blocks AS (
+  SELECT "column", max(width) AS width,
+         CASE "column" WHEN 'dma_code' THEN 0 WHEN 'make_id' THEN 1 WHEN 'make_model_id' THEN 2
+                       WHEN 'model_year' THEN 3 ELSE 4 END AS pos
+  FROM layout GROUP BY "column"
+), offsets AS (
+  SELECT "column", coalesce(sum(width) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING
+                                             AND 1 PRECEDING), 0) AS start
+  FROM blocks
+), total AS (SELECT sum(width) AS w FROM blocks),
+train AS (
+  SELECT row_number() OVER () AS rid, * FROM heldout_rows WHERE side = 'train'
+), pairs AS (
+  SELECT rid, 'dma_code' AS "column", dma_code AS value FROM train
+  UNION ALL SELECT rid, 'make_id', make_id FROM train
+  UNION ALL SELECT rid, 'make_model_id', make_model_id FROM train
+  UNION ALL SELECT rid, 'model_year', model_year FROM train
+  UNION ALL SELECT rid, 'trim_id', trim_id FROM train
+), entries AS (
+  SELECT p.rid, o.start + l.slot AS i, 1.0 AS x
+  FROM pairs p JOIN layout l ON l."column" = p."column" AND l.value = p.value
+  JOIN offsets o ON o."column" = p."column"
+  WHERE l.slot IS NOT NULL
+  UNION ALL SELECT rid, (SELECT w FROM total) + 0, mileage FROM train WHERE mileage <> 0
+  UNION ALL SELECT rid, (SELECT w FROM total) + 1, price FROM train WHERE price <> 0
+  UNION ALL SELECT rid, (SELECT w FROM total) + 2, photo_count FROM train WHERE photo_count <> 0
+  UNION ALL SELECT rid, (SELECT w FROM total) + 3, vdp_views FROM train WHERE vdp_views <> 0
+), vectors AS (
+  SELECT rid, list(CAST(i AS INTEGER) ORDER BY i) AS indices, list(x ORDER BY i) AS "values"
+  FROM entries GROUP BY rid
+)
+SELECT t.file_name, t.line_no, CAST((SELECT w FROM total) + 4 AS INTEGER) AS size,
+       coalesce(v.indices, []::INTEGER[]) AS indices, coalesce(v."values", []::DOUBLE[]) AS "values"
+FROM train t LEFT JOIN vectors v ON v.rid = t.rid"""
+
+
 def reference_sql() -> dict:
     """Query name to its reference SQL."""
     return {
@@ -322,6 +364,7 @@ def reference_sql() -> dict:
         "unseen_active_categories": UNSEEN_ACTIVE_CATEGORIES,
         "scored_vehicle_audit": SCORED_VEHICLE_AUDIT,
         "export_key": EXPORT_KEY,
+        "feature_assembly": FEATURE_ASSEMBLY,
         "stream_ingest_history_files": HISTORY_INGEST,
         "stream_market_days_summary": DAYS_ON_SALE_BY_MARKET,
     }

@@ -21,6 +21,7 @@ QUERIES = {
         "days_on_sale_by_market", "days_on_sale_by_make_year", "repeated_vehicle_report",
         "active_inventory_by_market", "snapshot_latest_per_vehicle", "category_index",
         "one_hot_encoding", "category_cardinality", "unseen_active_categories",
+        "feature_assembly",
     )},
     "scored_vehicle_audit": modeling.scored_vehicle_audit,
     "export_key": modeling.export_key,
