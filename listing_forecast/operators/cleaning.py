@@ -57,8 +57,9 @@ def filter_range(df: DataFrame, column: str, lo: float = MIN_DAYS, hi: float = M
 
 
 def filter_allowed(df: DataFrame, column: str, allowed) -> DataFrame:
-    """Rows whose ``column`` equals one of ``allowed`` exactly."""
-    return df.where(is_allowed(F.col(column), allowed))
+    """Rows whose ``column`` equals one of ``allowed`` exactly. A plain ``IN`` (a null never
+    passes a filter), so the condition reaches a Parquet scan as a pushed filter."""
+    return df.where(F.col(column).isin(list(allowed)))
 
 
 def require_present(df: DataFrame, columns) -> DataFrame:
@@ -178,6 +179,5 @@ def clean_active(typed: DataFrame, required=REQUIRED_ACTIVE) -> DataFrame:
     """Scorable active rows: ``required`` fields present, make and model year accepted exactly.
     Exact repeats and repeated vehicle ids are kept."""
     present = require_present(typed, required)
-    return present.where(
-        is_allowed(F.col("make_id"), ACCEPTED_MAKES) & is_allowed(F.col("model_year"), ACCEPTED_YEARS)
-    )
+    return filter_allowed(filter_allowed(present, "make_id", ACCEPTED_MAKES), "model_year",
+                          ACCEPTED_YEARS)

@@ -80,12 +80,20 @@ def one_hot_layout(index: DataFrame) -> DataFrame:
     )
 
 
-def fit_encoding(train: DataFrame, categorical, numeric) -> list:
+ONE_HOT = "one_hot"
+INDEXED = "indexed"
+
+
+def fit_encoding(train: DataFrame, categorical, numeric, encoding: str = ONE_HOT) -> list:
     """Fits the encoding stages on training rows and returns them as transformers.
 
-    Stages: one multi-column ``StringIndexer`` (one pass for all columns), a SQL stage that maps
-    unseen values onto the all-zero last value, a ``OneHotEncoder`` with ``k - 1`` slots and a
-    ``VectorAssembler``. The stages go into the saved model, so scoring never refits them.
+    ``one_hot`` stages: one multi-column ``StringIndexer`` (one pass for all columns), a SQL
+    stage that maps unseen values onto the all-zero last value, a ``OneHotEncoder`` with
+    ``k - 1`` slots and a ``VectorAssembler``. ``indexed`` stages: the indexer and an assembler
+    of the index columns, which keep their category metadata, so trees split on sets of codes
+    directly; the vector has one slot per column instead of one per code, which keeps tree
+    training cost independent of vocabulary size. The stages go into the saved model, so
+    scoring never refits them.
     """
     categorical = list(categorical)
     indexer = StringIndexer(
@@ -94,6 +102,15 @@ def fit_encoding(train: DataFrame, categorical, numeric) -> list:
         stringOrderType="frequencyDesc",
         handleInvalid="keep",
     ).fit(train)
+    if encoding == INDEXED:
+        assembler = VectorAssembler(
+            inputCols=[index_col(c) for c in categorical] + list(numeric),
+            outputCol=FEATURES,
+            handleInvalid="error",
+        )
+        return [indexer, assembler]
+    if encoding != ONE_HOT:
+        raise ValueError(f"unknown encoding: {encoding!r}")
     last = {c: len(labels) - 1 for c, labels in zip(categorical, indexer.labelsArray)}
     clip = SQLTransformer(
         statement="SELECT *, "

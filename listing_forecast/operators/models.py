@@ -5,7 +5,7 @@ assembler and the regressor. Saving it keeps the category encoding learned in tr
 later job scores new rows with exactly the slots the trees were trained on.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
-from listing_forecast.operators.features import FEATURES, fit_encoding, vec_col
+from listing_forecast.operators.features import (
+    FEATURES, INDEXED, ONE_HOT, fit_encoding, index_col, vec_col,
+)
 from listing_forecast.session import spread
 
 PREDICTION = "prediction"
@@ -51,7 +53,7 @@ class FeatureSpec:
     categorical: tuple = CATEGORICAL
     numeric: tuple = NUMERIC_WITH_VIEWS
     label: str = "days"
-    extra: dict = field(default_factory=dict)
+    encoding: str = ONE_HOT
 
 
 def regressor(settings, label: str = "days"):
@@ -83,9 +85,14 @@ def fit_model(train: DataFrame, spec: FeatureSpec, settings) -> PipelineModel:
     cols = list(dict.fromkeys([*spec.categorical, *spec.numeric, spec.label]))
     rows = spread(train.select(*cols)).persist()
     try:
-        stages = fit_encoding(rows, spec.categorical, spec.numeric)
+        stages = fit_encoding(rows, spec.categorical, spec.numeric, spec.encoding)
         encoded = PipelineModel(stages=stages).transform(rows)
-        fitted = regressor(settings, spec.label).fit(encoded)
+        estimator = regressor(settings, spec.label)
+        if spec.encoding == INDEXED:
+            # Every code of a column (plus the unseen bucket) needs its own bin.
+            widest = max(len(labels) for labels in stages[0].labelsArray) + 1
+            estimator.setMaxBins(max(settings.max_bins, widest))
+        fitted = estimator.fit(encoded)
     finally:
         rows.unpersist()
     return PipelineModel(stages=[*stages, fitted])
@@ -96,7 +103,7 @@ def required_columns(model: PipelineModel) -> list:
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
     codes = list(indexer.getInputCols())
-    encoded = {vec_col(c) for c in codes}
+    encoded = {vec_col(c) for c in codes} | {index_col(c) for c in codes}
     return codes + [c for c in assembler.getInputCols() if c not in encoded]
 
 
@@ -148,13 +155,14 @@ def feature_names(model: PipelineModel) -> list:
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
     labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
     by_vec = {vec_col(c): c for c in labels}
+    by_index = {index_col(c): c for c in labels}
     names = []
     for col in assembler.getInputCols():
         if col in by_vec:
             source = by_vec[col]
             names.extend(f"{source}={value}" for value in labels[source][:-1])
         else:
-            names.append(col)
+            names.append(by_index.get(col, col))
     return names
 
 
@@ -210,7 +218,8 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     read in parallel. ``feature`` names the input column, ``column=value`` for a one-hot slot;
     rows whose feature value is at most ``threshold`` go to ``left_id``. One-hot slots are split
     as two-valued categories, which is written here as threshold 0.5 with the children ordered
-    so that value 0 goes left.
+    so that value 0 goes left. In a model with indexed codes a split on a set of codes is
+    written as ``column in {code,...}`` (those codes go left) with no threshold.
     """
     model = load_model(model_path)
     last = len(model.stages) - 1
@@ -220,8 +229,12 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     weights = spark.createDataFrame(
         list(enumerate(tree_weights(model))), "treeID int, tree_weight double"
     )
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    code_labels = {c: list(labels) + ["(unseen)"]
+                   for c, labels in zip(indexer.getInputCols(), indexer.labelsArray)}
     names = spark.createDataFrame(
-        list(enumerate(feature_names(model))), "featureIndex int, feature string"
+        [(i, name, code_labels.get(name)) for i, name in enumerate(feature_names(model))],
+        "featureIndex int, feature string, labels array<string>",
     )
     flat = nodes.select(
         F.col("treeID").cast("int").alias("treeID"),
@@ -235,7 +248,13 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     )
     leaf = F.col("left") < 0
     continuous = F.col("numCategories") < 0
-    zero_goes_left = F.array_contains("cats", 0.0)
+    code_set = F.col("labels").isNotNull()
+    zero_goes_left = F.array_contains("cats", 0.0) | code_set
+    set_name = F.concat(
+        F.col("feature"), F.lit(" in {"),
+        F.array_join(F.transform("cats", lambda i: F.get(F.col("labels"), i.cast("int"))), ","),
+        F.lit("}"),
+    )
     joined = flat.join(F.broadcast(weights), "treeID").join(
         F.broadcast(names), "featureIndex", "left"
     )
@@ -243,8 +262,10 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
         F.col("treeID").alias("tree_id"),
         "tree_weight",
         F.col("node_id").cast("int").alias("node_id"),
-        F.when(~leaf, F.col("feature")).alias("feature"),
-        F.when(leaf, None).when(continuous, F.get("cats", 0)).otherwise(F.lit(0.5)).alias("threshold"),
+        F.when(leaf, None).when(code_set & ~continuous, set_name).otherwise(F.col("feature"))
+        .alias("feature"),
+        F.when(leaf | code_set, None).when(continuous, F.get("cats", 0)).otherwise(F.lit(0.5))
+        .alias("threshold"),
         F.when(leaf, None).when(continuous | zero_goes_left, F.col("left"))
         .otherwise(F.col("right")).cast("int").alias("left_id"),
         F.when(leaf, None).when(continuous | zero_goes_left, F.col("right"))

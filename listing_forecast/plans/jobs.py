@@ -31,9 +31,7 @@ from listing_forecast.operators.models import (
     required_columns, save_model, score, tree_nodes,
 )
 from listing_forecast.sinks import write_documents, write_flat, write_key_values, write_table
-from listing_forecast.sources import (
-    SNAPSHOT, header_of, positional_columns, read_active, read_lines,
-)
+from listing_forecast.sources import header_of, positional_columns, read_active, read_lines
 
 KEY = "vehicle_id"
 
@@ -113,7 +111,7 @@ def train_boosted_export_heldout(
     if tree_dump_path:
         write_table(tree_nodes(spark, model_path), tree_dump_path)
     result = JobResult(model_path=model_path)
-    result.outputs["documents"] = spark.read.json(output_path)
+    result.outputs["documents"] = spark.read.schema(HELDOUT_DOCUMENT_SCHEMA).json(output_path)
     result.reports["test_metrics"] = spark.createDataFrame(report_rows, report.schema)
     return result
 
@@ -135,14 +133,14 @@ def train_boosted_score_active(
     scored = score(model, active, keep=[KEY])
     write_documents(prediction_records(scored, KEY, as_of), output_path)
     result = JobResult(model_path=model_path)
-    result.outputs["documents"] = spark.read.json(output_path)
+    result.outputs["documents"] = spark.read.schema(DOCUMENT_SCHEMA).json(output_path)
     result.reports["test_metrics"] = spark.createDataFrame(report_rows, report.schema)
     return result
 
 
 def train_forest_score_active(
     spark: SparkSession, history_path: str, active_path: str, output_path: str,
-    heldout_output_path: str, model_path: str, as_of=None, prefix: str = "forecast",
+    heldout_output_path: str, model_path: str, as_of=None, prefix: str = "otb",
     settings: ForestSettings = FOREST,
 ) -> JobResult:
     """Random forest; held-out and active key/value exports, train and test metrics and an
@@ -257,5 +255,5 @@ HELDOUT_DOCUMENT_SCHEMA = (
 
 __all__ = [
     "train_boosted_export_heldout", "train_boosted_score_active", "train_forest_score_active",
-    "score_snapshot_saved_model", "score_active_saved_model", "JobResult", "SNAPSHOT",
+    "score_snapshot_saved_model", "score_active_saved_model", "JobResult",
 ]

@@ -15,7 +15,7 @@ from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.evaluation import metrics
 from listing_forecast.operators.forecasts import key_value_rows, prediction_records, with_forecast
 from listing_forecast.operators.models import (
-    BoostedSettings, FeatureSpec, fit_model, fit_single_split, load_model, save_model, score,
+    BoostedSettings, fit_model, fit_single_split, load_model, save_model, score,
     staged_predictions, tree_nodes,
 )
 from listing_forecast.plans import jobs
@@ -195,8 +195,7 @@ def train_boosted_export_heldout(spark: SparkSession, data_dir: str, as_of=RUN_D
         spark, t.path("history_lines"), fresh_path(spark, "heldout_documents"),
         fresh_path(spark, "boosted_heldout_model"), fresh_path(spark, "tree_dump"), as_of=as_of,
     )
-    out = result.outputs["documents"]
-    return spark.read.schema(jobs.HELDOUT_DOCUMENT_SCHEMA).json(out.inputFiles())
+    return result.outputs["documents"]
 
 
 def train_boosted_score_active(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:

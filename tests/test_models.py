@@ -156,3 +156,21 @@ def test_heldout_rows_never_train(spark, sf_small):
     train_ids = {r[0] for r in training_side(rows).select("vehicle_id").distinct().collect()}
     test_ids = {r[0] for r in held_out_side(rows).select("vehicle_id").distinct().collect()}
     assert not train_ids & test_ids
+
+
+def test_indexed_encoding_trains_scores_and_dumps(spark, scratch_dir):
+    rows = _rows(spark)
+    spec = FeatureSpec(categorical=CATEGORICAL, numeric=NUMERIC_WITH_VIEWS, encoding="indexed")
+    model = fit_model(rows, spec, BoostedSettings(max_iter=3, max_depth=3, step_size=0.1))
+    assert model.stages[-1].numFeatures == len(CATEGORICAL) + len(NUMERIC_WITH_VIEWS)
+    odd = spark.createDataFrame(
+        [("NEW", "999O", "29999O", "39999O", "2099O", "49999O", 1.0, 2.0, 3.0, 4.0, 30.0)],
+        rows.schema,
+    )
+    assert score(model, rows.unionByName(odd), keep=["vehicle_id"]).count() == rows.count() + 1
+    path = f"{scratch_dir}/indexed"
+    save_model(model, path)
+    nodes = tree_nodes(spark, path).collect()
+    split_names = [n["feature"] for n in nodes if n["feature"] is not None]
+    assert split_names
+    assert all(n["threshold"] is None for n in nodes if n["feature"] and " in {" in n["feature"])
