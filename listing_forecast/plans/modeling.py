@@ -28,8 +28,8 @@ from listing_forecast.session import fresh_path, materialize
 
 # Run date used by the named queries: the inventory date of the listing feeds they read.
 RUN_DATE = dt.date(2017, 6, 12)
-# Prefix of the exported keys, as in "otb::<vehicle_id>".
-KEY_PREFIX = "otb"
+# Prefix of the exported keys of the named queries, as in "demo::<vehicle_id>".
+KEY_PREFIX = "demo"
 ROW_KEYS = ["file_name", "line_no", "vehicle_id", "days"]
 
 

@@ -284,7 +284,7 @@ SELECT count(*) AS n_rows, count(DISTINCT vehicle_id) AS n_vehicles,
 FROM active_ingest"""
 
 EXPORT_KEY = COMMON + """
-SELECT vehicle_id, '"otb::' || vehicle_id || '"' AS key
+SELECT vehicle_id, '"demo::' || vehicle_id || '"' AS key
 FROM (SELECT DISTINCT vehicle_id FROM active_ingest)"""
 
 
