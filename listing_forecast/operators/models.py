@@ -149,6 +149,11 @@ def tree_weights(model: PipelineModel) -> list:
     raise TypeError(f"not a tree model: {last!r}")
 
 
+def tree_text(model: PipelineModel) -> str:
+    """The fitted ensemble's own text dump (``toDebugString``), for logs."""
+    return ensemble(model).toDebugString
+
+
 def feature_names(model: PipelineModel) -> list:
     """Name of every feature slot: ``column=value`` for one-hot slots, the column otherwise."""
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))

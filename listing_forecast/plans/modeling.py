@@ -24,6 +24,7 @@ from listing_forecast.plans.tables import (
 )
 from listing_forecast.functions.dates import format_date
 from listing_forecast.functions.export import export_key as make_export_key
+from listing_forecast.plans.views import query
 from listing_forecast.session import fresh_path, materialize
 
 # Run date used by the named queries: the inventory date of the listing feeds they read.
@@ -266,12 +267,13 @@ def score_snapshot_saved_model(spark: SparkSession, data_dir: str, as_of=RUN_DAT
 
 
 def sql_view_query(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
-    """Parsed listings and held-out forecasts registered as views and joined in SQL: mean
-    actual and predicted days per market area."""
+    """Parsed listings and held-out forecasts registered as views ``listings`` and
+    ``forecasts`` and joined in SQL: mean actual and predicted days per market area."""
     t = ListingTables(spark, data_dir)
     model, rows = _forest(spark, data_dir)
     forecasts = with_forecast(score(model, held_out_side(rows), keep=["file_name", "line_no"]), as_of)
-    return spark.sql(
+    return query(
+        spark,
         """
         SELECT p.dma_code,
                count(*) AS n_rows,
@@ -279,8 +281,8 @@ def sql_view_query(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFr
                avg(f.predicted_days) AS mean_predicted_days,
                min(f.predicted_date) AS first_predicted_date,
                max(f.predicted_date) AS last_predicted_date
-        FROM {listings} p
-        JOIN {forecasts} f ON p.file_name = f.file_name AND p.line_no = f.line_no
+        FROM listings p
+        JOIN forecasts f ON p.file_name = f.file_name AND p.line_no = f.line_no
         GROUP BY p.dma_code
         """,
         listings=t.history_parsed(),
