@@ -86,17 +86,12 @@ def boosting_iteration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residuals_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted model's held-out error per market area, with the mean signed error."""
-    scored = fit_boosted_model_rows(spark, data_dir)
-    per_market = metrics(scored, by="dma_code", columns=("n_rows", "rmse", "mae", "bias"))
-    means = scored.groupBy("dma_code").agg(F.avg("days").alias("mean_days"))
-    return per_market.join(means, "dma_code").select(
-        "dma_code", "n_rows", "mean_days", "rmse", "mae", "bias"
-    )
-
-
-def fit_boosted_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = _boosted(spark, data_dir)
-    return score(model, held_out_side(rows), keep=["dma_code", "days"])
+    scored = score(model, held_out_side(rows), keep=["dma_code", "days"])
+    per_market = metrics(
+        scored, by="dma_code", columns=("n_rows", "mean_label", "rmse", "mae", "bias")
+    )
+    return per_market.withColumnRenamed("mean_label", "mean_days")
 
 
 def compare_boosted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
