@@ -126,9 +126,13 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    """Loads a pipeline saved by :func:`save_model`, boosted or forest alike."""
-    return PipelineModel.load(path)
+def load_model(path: str, session: SparkSession = None) -> PipelineModel:
+    """Loads a pipeline saved by :func:`save_model`, boosted or forest alike, optionally
+    through a given session."""
+    reader = PipelineModel.read()
+    if session is not None:
+        reader = reader.session(session)
+    return reader.load(path)
 
 
 def ensemble(model: PipelineModel):

@@ -15,7 +15,7 @@ from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.evaluation import metrics
 from listing_forecast.operators.forecasts import key_value_rows, prediction_records, with_forecast
 from listing_forecast.operators.models import (
-    BoostedSettings, fit_model, fit_single_split, load_model, save_model, score,
+    fit_model, fit_single_split, load_model, save_model, score,
     staged_predictions, tree_nodes,
 )
 from listing_forecast.plans import jobs
@@ -99,11 +99,7 @@ def compare_boosted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = forest_rows(ListingTables(spark, data_dir)).persist()
     try:
         train = training_side(rows)
-        settings = {
-            "boosted": BoostedSettings(max_iter=5, max_depth=3, step_size=0.001,
-                                       min_instances_per_node=3),
-            "forest": jobs.FOREST,
-        }
+        settings = {"boosted": jobs.BOOSTED_HELDOUT, "forest": jobs.FOREST}
         parts = []
         for name, setting in settings.items():
             model = fit_model(train, jobs.WITH_VIEWS, setting)
@@ -117,11 +113,12 @@ def compare_boosted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions before saving the boosted model and after loading it back."""
+    """Held-out predictions before saving the boosted model and after loading it back in a
+    separate session."""
     model, rows = _boosted(spark, data_dir)
     path = fresh_path(spark, "boosted_model")
     save_model(model, path)
-    loaded = load_model(path)
+    loaded = load_model(path, spark.newSession())
     test = held_out_side(rows).select("file_name", "line_no", *CATEGORICAL, *NUMERIC_WITH_VIEWS)
     before = model.transform(test).withColumnRenamed("prediction", "before")
     both = loaded.transform(before.select("file_name", "line_no", *CATEGORICAL,
