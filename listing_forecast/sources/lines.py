@@ -39,7 +39,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     )
     pieces = files.select(
         "file_name",
-        F.posexplode(F.split(F.regexp_replace("text", "\n$", ""), "\n", -1)).alias("pos", "value"),
+        F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)).alias("pos", "value"),
     )
     return pieces.select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
