@@ -7,8 +7,9 @@ feed order. Each job is a ``readStream`` over that folder with a ``foreachBatch`
   micro-batch replayed after a failure replaces its own partition instead of adding rows twice;
 * the stream's checkpoint records which files were committed, so a restarted job resumes after
   the last committed batch without losing or repeating lines;
-* the header line is taken from the first micro-batch (line 1 of its smallest file name) and
-  stored beside the checkpoint, so every later batch and every restart drops the same header.
+* the header line is fixed when a stream first starts (line 1 of the smallest file name landed
+  by then) and stored beside the checkpoint, so every batch and every restart drops the same
+  header.
 
 ``available_now=True`` processes everything that has landed and stops (a scheduled run);
 otherwise the query keeps running with ``processing_time`` triggers.
@@ -47,7 +48,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class StoredHeader:
-    """The stream's header line, fixed by its first micro-batch and kept in ``path``."""
+    """The stream's header line, fixed when the stream first starts and kept in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -65,10 +66,12 @@ class StoredHeader:
         self.known, self.value = True, rows[0]["header"]
         return True
 
-    def resolve(self, first_batch: DataFrame) -> "str | None":
+    def resolve(self, landed: DataFrame) -> "str | None":
         if self.known or self._load():
             return self.value
-        header = header_of(first_batch)
+        header = header_of(landed)
+        if header is None:
+            raise ValueError("no feed file has landed yet; start the stream after the first one")
         self.spark.createDataFrame([(header,)], "header string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(self.path)
@@ -76,10 +79,10 @@ class StoredHeader:
         return header
 
 
-def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool,
+def _start(stream: DataFrame, handler, checkpoint_location: str, available_now: bool,
            processing_time: str) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option(
-        "checkpointLocation", f"{checkpoint_dir}/stream"
+        "checkpointLocation", checkpoint_location
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -95,11 +98,10 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Parse, validate and type landing lines per micro-batch; append clean rows and the
     quarantine (with the rule each line failed)."""
-    header = StoredHeader(spark, f"{checkpoint_dir}/header")
+    header = stream_header(spark, landing_dir, checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        h = header.resolve(batch)
-        classified = cleaning.classify_lines(batch, layout, h).persist()
+        classified = cleaning.classify_lines(batch, layout, header).persist()
         try:
             _write_batch(cleaning.typed_clean(classified, layout), clean_dir, batch_id)
             _write_batch(cleaning.rejected_lines(classified), quarantine_dir, batch_id)
@@ -107,71 +109,78 @@ def ingest_stream(
             classified.unpersist()
 
     stream = read_line_stream(spark, landing_dir, files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, available_now, processing_time)
+    return _start(stream, handle, f"{checkpoint_dir}/stream", available_now, processing_time)
+
+
+def stream_header(spark: SparkSession, landing_dir: str, checkpoint_dir: str) -> "str | None":
+    """The header of a stream, fixed when it first starts: line 1 of the smallest file name
+    landed so far, stored beside the checkpoint so restarts reuse it."""
+    stored = StoredHeader(spark, f"{checkpoint_dir}/header")
+    if stored._load():
+        return stored.value
+    landed = spark.read.schema(LINES_SCHEMA).parquet(landing_dir)
+    return stored.resolve(landed)
 
 
 def market_summary_stream(
-    spark: SparkSession, landing_dir: str, state_dir: str, summary_dir: str,
-    checkpoint_dir: str, files_per_trigger: int = None, available_now: bool = True,
+    spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
+    files_per_trigger: int = None, available_now: bool = True,
     processing_time: str = "1 minute",
-) -> StreamingQuery:
+) -> list:
     """Per-market days-on-sale totals kept current as history files land.
 
-    Durable state lives in two tables under ``state_dir``, both partitioned by batch id:
-    ``partials`` (per market and batch: rows, sum, min and max of days, and vehicles first seen
-    in that batch) and ``pairs`` (each distinct market and vehicle, stored once, in the batch
-    that first saw it). A batch finds its new vehicles with an anti-join against the pairs of
-    earlier batches only, so replaying a batch gives the same result. After each batch the
-    summary is rebuilt from the partials, which hold one row per market and batch.
+    Two streaming queries over the same cleaned stream, each with its own checkpoint:
+
+    * ``totals`` writes per micro-batch and market the row count and the sum, min and max of
+      days (partials, one row per market and batch);
+    * ``vehicles`` keeps every (market, vehicle) pair seen so far in Spark's state store
+      (``dropDuplicates`` without a watermark, since an exact distinct count needs them all),
+      so each batch emits only pairs never seen before, and writes their count per market.
+
+    Both write with dynamic partition overwrite by batch id, so replayed batches replace
+    themselves. :func:`summarize` combines the partials into the current summary. The pair
+    state is hash-partitioned by market and vehicle, so a market holding a large share of the
+    rows is spread over all state partitions; for large state, set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider before the first
+    start. The header is fixed by the first landed file (see :func:`stream_header`).
     """
-    header = StoredHeader(spark, f"{checkpoint_dir}/header")
-    pairs_dir, partials_dir = f"{state_dir}/pairs", f"{state_dir}/partials"
+    header = stream_header(spark, landing_dir, checkpoint_dir)
+    lines = read_line_stream(spark, landing_dir, files_per_trigger)
+    clean = cleaning.clean_history(lines, header).select("dma_code", "vehicle_id", "days")
 
-    def earlier_pairs(batch_id: int) -> "DataFrame | None":
-        try:
-            return spark.read.parquet(pairs_dir).where(F.col("batch_id") < batch_id).select(
-                "dma_code", "vehicle_id"
-            )
-        except AnalysisException:  # no state yet
-            return None
+    def totals(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("dma_code").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum("days").alias("sum_days"),
+            F.min("days").alias("min_days"), F.max("days").alias("max_days"),
+        )
+        _write_batch(partial, f"{state_dir}/totals", batch_id)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        h = header.resolve(batch)
-        clean = cleaning.clean_history(batch, h).select("dma_code", "vehicle_id", "days").persist()
-        try:
-            pairs = clean.select("dma_code", "vehicle_id").distinct()
-            known = earlier_pairs(batch_id)
-            new_pairs = pairs if known is None else pairs.join(
-                known, ["dma_code", "vehicle_id"], "left_anti"
-            )
-            _write_batch(new_pairs, pairs_dir, batch_id)
-            new_counts = spark.read.parquet(pairs_dir).where(
-                F.col("batch_id") == batch_id
-            ).groupBy("dma_code").agg(F.count(F.lit(1)).alias("new_vehicles"))
-            totals = clean.groupBy("dma_code").agg(
-                F.count(F.lit(1)).alias("n_rows"), F.sum("days").alias("sum_days"),
-                F.min("days").alias("min_days"), F.max("days").alias("max_days"),
-            )
-            partial = totals.join(new_counts, "dma_code", "left").na.fill(0, ["new_vehicles"])
-            _write_batch(partial, partials_dir, batch_id)
-        finally:
-            clean.unpersist()
-        summarize(spark, state_dir).write.mode("overwrite").parquet(summary_dir)
+    def vehicles(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("dma_code").agg(F.count(F.lit(1)).alias("new_vehicles"))
+        _write_batch(counts, f"{state_dir}/vehicles", batch_id)
 
-    stream = read_line_stream(spark, landing_dir, files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, available_now, processing_time)
+    firsts = clean.select("dma_code", "vehicle_id").dropDuplicates(["dma_code", "vehicle_id"])
+    return [
+        _start(clean, totals, f"{checkpoint_dir}/totals", available_now, processing_time),
+        _start(firsts, vehicles, f"{checkpoint_dir}/vehicles", available_now, processing_time),
+    ]
 
 
 def summarize(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current per-market summary from the durable partials."""
-    partials = spark.read.parquet(f"{state_dir}/partials")
-    return partials.groupBy("dma_code").agg(
+    """The current per-market summary from the durable partials of both queries."""
+    totals = spark.read.parquet(f"{state_dir}/totals").groupBy("dma_code").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.sum("new_vehicles").cast("bigint").alias("n_vehicles"),
-        (F.sum("sum_days") / F.sum("n_rows")).alias("mean_days"),
+        F.sum("sum_days").alias("sum_days"),
         F.min("min_days").alias("min_days"),
         F.max("max_days").alias("max_days"),
     )
+    vehicles = spark.read.parquet(f"{state_dir}/vehicles").groupBy("dma_code").agg(
+        F.sum("new_vehicles").cast("bigint").alias("n_vehicles")
+    )
+    return totals.join(vehicles, "dma_code", "left").select(
+        "dma_code", "n_rows", F.coalesce("n_vehicles", F.lit(0)).cast("bigint").alias("n_vehicles"),
+        (F.col("sum_days") / F.col("n_rows")).alias("mean_days"), "min_days", "max_days",
+    )
 
 
 def score_snapshot_stream(
@@ -185,12 +194,11 @@ def score_snapshot_stream(
     from listing_forecast.plans.jobs import flat_forecast
 
     model = load_model(model_path)
-    header = StoredHeader(spark, f"{checkpoint_dir}/header")
+    header = stream_header(spark, landing_dir, checkpoint_dir)
     checked = {"done": False}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        h = header.resolve(batch)
-        classified = cleaning.classify_lines(batch, SNAPSHOT, h).persist()
+        classified = cleaning.classify_lines(batch, SNAPSHOT, header).persist()
         try:
             rows = cleaning.fill_zero(cleaning.typed_clean(classified, SNAPSHOT), NUMERIC_NO_VIEWS)
             if not checked["done"]:
@@ -203,4 +211,4 @@ def score_snapshot_stream(
             classified.unpersist()
 
     stream = read_line_stream(spark, landing_dir, files_per_trigger)
-    return _start(stream, handle, checkpoint_dir, available_now, processing_time)
+    return _start(stream, handle, f"{checkpoint_dir}/stream", available_now, processing_time)

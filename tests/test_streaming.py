@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from listing_forecast.operators import cleaning
 from listing_forecast.operators.reports import days_on_sale_by_market
 from listing_forecast.sources import header_of
-from listing_forecast.streaming import ingest_stream, market_summary_stream
+from listing_forecast.streaming import ingest_stream, market_summary_stream, summarize
 
 from helpers import HISTORY_HEADER, history_line, line_table, normalized
 
@@ -26,9 +26,10 @@ def _run_in_two_waves(spark, lines, landing, start):
     names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     for wave in (names[:1], names[1:]):
         lines.where(F.col("file_name").isin(wave)).write.mode("append").parquet(landing)
-        q = start()
-        q.awaitTermination()
-        assert q.exception() is None
+        started = start()
+        for q in started if isinstance(started, list) else [started]:
+            q.awaitTermination()
+            assert q.exception() is None
 
 
 def test_stream_ingest_equals_batch_ingest_after_restart(spark, scratch_dir):
@@ -49,9 +50,8 @@ def test_stream_summary_equals_batch_summary_after_restart(spark, scratch_dir):
     lines = _files(spark)
     landing = f"{scratch_dir}/landing"
     _run_in_two_waves(spark, lines, landing, lambda: market_summary_stream(
-        spark, landing, f"{scratch_dir}/state", f"{scratch_dir}/summary",
-        f"{scratch_dir}/checkpoint", files_per_trigger=1,
+        spark, landing, f"{scratch_dir}/state", f"{scratch_dir}/checkpoint", files_per_trigger=1,
     ))
-    streamed = spark.read.parquet(f"{scratch_dir}/summary")
+    streamed = summarize(spark, f"{scratch_dir}/state")
     batch = days_on_sale_by_market(cleaning.clean_history(lines, header_of(lines)))
     assert normalized(streamed.collect()) == normalized(batch.collect())
