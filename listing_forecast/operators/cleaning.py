@@ -25,7 +25,6 @@ TEXT_COLUMNS = ("vehicle_id", "dma_code", "make_id", "make_model_id", "model_yea
 REQUIRED_ACTIVE = ("dma_code", "make_id", "make_model_id", "model_year", "trim_id", "mileage",
                    "price", "photo_count", "vdp_views", "total_vehicles")
 
-REJECTION_RULES = ("short_line", "days_invalid", "make_not_allowed")
 REPORT_OUTCOMES = ("header", "short_line", "days_invalid", "make_not_allowed",
                    "year_not_allowed", "numeric_missing", "kept")
 
@@ -36,11 +35,6 @@ def numeric_columns(layout: Layout) -> tuple:
     return tuple(c for c in ("days", "mileage", "price", "photo_count", "vdp_views") if c in names)
 
 
-def clean_columns(layout: Layout) -> list:
-    """Column order of a clean table: keys, codes as text, then numbers."""
-    return ["file_name", "line_no", *TEXT_COLUMNS, *numeric_columns(layout)]
-
-
 def days_in_range(days: Column, lo: float = MIN_DAYS, hi: float = MAX_DAYS) -> Column:
     """True when the text reads as a number between ``lo`` and ``hi`` inclusive; never null."""
     return F.coalesce(lenient_number(days).between(lo, hi), F.lit(False))

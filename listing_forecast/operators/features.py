@@ -6,7 +6,7 @@ slot. A value never seen in training also sets no slot, so scoring new inventory
 The vector is the five one-hot blocks followed by the unscaled numeric fields.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,10 +132,6 @@ def fit_encoding(train: DataFrame, categorical, numeric, encoding: str = ONE_HOT
     return [indexer, *encoded.stages, assembler]
 
 
-def encoding_model(stages: list) -> PipelineModel:
-    return PipelineModel(stages=stages)
-
-
 def vector_parts(df: DataFrame, features: str = FEATURES) -> DataFrame:
     """Replaces a vector column by ``size``, ``indices`` and ``values`` of its non-zero entries.
 

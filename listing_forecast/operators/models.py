@@ -15,7 +15,6 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.features import (
@@ -202,18 +201,6 @@ def fit_single_split(df: DataFrame, feature: str, label: str) -> DecisionTreeReg
     ).fit(assembled)
 
 
-NODE_SCHEMA = T.StructType([
-    T.StructField("tree_id", T.IntegerType()),
-    T.StructField("tree_weight", T.DoubleType()),
-    T.StructField("node_id", T.IntegerType()),
-    T.StructField("feature", T.StringType()),
-    T.StructField("threshold", T.DoubleType()),
-    T.StructField("left_id", T.IntegerType()),
-    T.StructField("right_id", T.IntegerType()),
-    T.StructField("prediction", T.DoubleType()),
-])
-
-
 def stage_path(model_path: str, model: PipelineModel, index: int) -> str:
     """Folder of one saved stage inside a saved pipeline."""
     digits = len(str(len(model.stages)))

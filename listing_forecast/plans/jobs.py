@@ -16,33 +16,26 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_forecast.constants import (
-    ACCEPTED_YEARS, CATEGORICAL, NUMERIC_NO_VIEWS, NUMERIC_WITH_VIEWS,
-)
+from listing_forecast.constants import NUMERIC_NO_VIEWS, NUMERIC_WITH_VIEWS
 from listing_forecast.functions.dates import format_date
 from listing_forecast.operators import cleaning
 from listing_forecast.operators.evaluation import metrics
-from listing_forecast.operators.features import with_hash_side
 from listing_forecast.operators.forecasts import (
     audit, key_value_rows, prediction_records, with_forecast,
 )
 from listing_forecast.operators.models import (
-    BoostedSettings, FeatureSpec, ForestSettings, check_columns, fit_model, load_model,
-    required_columns, save_model, score, tree_nodes,
+    BoostedSettings, ForestSettings, check_columns, fit_model, load_model, required_columns,
+    save_model, score, tree_nodes,
+)
+from listing_forecast.plans.presets import (
+    BOOSTED_ACTIVE, BOOSTED_HELDOUT, FOREST, NO_VIEWS, WITH_VIEWS, active_boosted_rows,
+    forest_training_rows, held_out_side, heldout_rows, training_side,
 )
 from listing_forecast.sinks import write_documents, write_flat, write_key_values, write_table
 from listing_forecast.sources import header_of, positional_columns, read_active, read_lines
 
 KEY = "vehicle_id"
 
-# Settings of the presets.
-BOOSTED_HELDOUT = BoostedSettings(max_iter=5, max_depth=3, step_size=0.001, min_instances_per_node=3)
-BOOSTED_ACTIVE = BoostedSettings(max_iter=5, max_depth=3, step_size=0.0001, min_instances_per_node=1)
-FOREST = ForestSettings(num_trees=3, max_depth=3, min_instances_per_node=1)
-
-WITH_VIEWS = FeatureSpec(categorical=CATEGORICAL, numeric=NUMERIC_WITH_VIEWS)
-NO_VIEWS = FeatureSpec(categorical=CATEGORICAL, numeric=NUMERIC_NO_VIEWS)
-
 
 @dataclass
 class JobResult:
@@ -58,27 +51,6 @@ def history_rows(spark: SparkSession, history_path: str) -> DataFrame:
     return cleaning.clean_history(lines, header_of(lines))
 
 
-def heldout_rows(history: DataFrame) -> DataFrame:
-    """Rows of the boosted held-out preset: numbers zero-filled, hash side added."""
-    return with_hash_side(cleaning.fill_zero(history, NUMERIC_WITH_VIEWS))
-
-
-def active_boosted_rows(history: DataFrame) -> DataFrame:
-    """Rows of the boosted active preset: accepted years, zero-filled, no page views needed."""
-    kept = cleaning.filter_allowed(history, "model_year", ACCEPTED_YEARS)
-    return with_hash_side(cleaning.fill_zero(kept, NUMERIC_NO_VIEWS))
-
-
-def forest_training_rows(history: DataFrame) -> DataFrame:
-    """Rows of the forest preset: accepted years, rows with a missing number dropped."""
-    kept = cleaning.filter_allowed(history, "model_year", ACCEPTED_YEARS)
-    return with_hash_side(cleaning.drop_incomplete(kept, NUMERIC_WITH_VIEWS))
-
-
-def side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col("side") == name)
-
-
 def active_rows(spark: SparkSession, active_path: str, model=None) -> DataFrame:
     """Scorable active rows. With a model, only the numbers it uses must be present."""
     raw = read_active(spark, active_path)
@@ -99,9 +71,9 @@ def train_boosted_export_heldout(
     """Boosted trees on the training side of the hash split; one JSON document per held-out
     vehicle with ``VEHICLE_ID``, ``PRED_DAYS`` and ``PREDICTED_DATE`` records."""
     rows = heldout_rows(history_rows(spark, history_path))
-    model = fit_model(side(rows, "train"), WITH_VIEWS, settings)
+    model = fit_model(training_side(rows), WITH_VIEWS, settings)
     save_model(model, model_path)
-    scored = score(model, side(rows, "test"), keep=[KEY, "days"]).persist()
+    scored = score(model, held_out_side(rows), keep=[KEY, "days"]).persist()
     try:
         write_documents(prediction_records(scored, KEY, as_of, upper=True), output_path)
         report = metrics(scored, columns=("n_rows", "rmse", "mae", "r2", "mse"))
@@ -124,9 +96,9 @@ def train_boosted_score_active(
     history = history_rows(spark, history_path)
     read_active(spark, active_path)
     rows = active_boosted_rows(history)
-    model = fit_model(side(rows, "train"), NO_VIEWS, settings)
+    model = fit_model(training_side(rows), NO_VIEWS, settings)
     save_model(model, model_path)
-    test_scored = score(model, side(rows, "test"), keep=[KEY, "days"])
+    test_scored = score(model, held_out_side(rows), keep=[KEY, "days"])
     report = metrics(test_scored, columns=("n_rows", "rmse", "mae"))
     report_rows = report.collect()
     active = active_rows(spark, active_path, model)
@@ -148,7 +120,7 @@ def train_forest_score_active(
     history = history_rows(spark, history_path)
     read_active(spark, active_path)
     rows = forest_training_rows(history)
-    model = fit_model(side(rows, "train"), WITH_VIEWS, settings)
+    model = fit_model(training_side(rows), WITH_VIEWS, settings)
     save_model(model, model_path)
 
     scored_rows = score(model, rows, keep=[KEY, "days", "side"]).persist()
@@ -156,7 +128,7 @@ def train_forest_score_active(
         report = metrics(scored_rows, by="side", columns=("n_rows", "rmse", "mae", "r2", "mse"))
         report_rows = report.collect()
         heldout = prediction_records(
-            side(scored_rows, "test"), KEY, as_of, with_label=True
+            held_out_side(scored_rows), KEY, as_of, with_label=True
         )
         write_key_values(key_value_rows(heldout, KEY, prefix), heldout_output_path)
     finally:

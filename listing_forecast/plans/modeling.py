@@ -18,7 +18,7 @@ from listing_forecast.operators.models import (
     fit_model, fit_single_split, load_model, save_model, score,
     staged_predictions, tree_nodes,
 )
-from listing_forecast.plans import jobs
+from listing_forecast.plans import jobs, presets
 from listing_forecast.plans.tables import (
     ListingTables, boosted_heldout_rows, forest_rows, held_out_side, training_side,
 )
@@ -36,13 +36,13 @@ ROW_KEYS = ["file_name", "line_no", "vehicle_id", "days"]
 
 def _boosted(spark, data_dir):
     rows = boosted_heldout_rows(ListingTables(spark, data_dir))
-    model = fit_model(training_side(rows), jobs.WITH_VIEWS, jobs.BOOSTED_HELDOUT)
+    model = fit_model(training_side(rows), presets.WITH_VIEWS, presets.BOOSTED_HELDOUT)
     return model, rows
 
 
 def _forest(spark, data_dir):
     rows = forest_rows(ListingTables(spark, data_dir))
-    model = fit_model(training_side(rows), jobs.WITH_VIEWS, jobs.FOREST)
+    model = fit_model(training_side(rows), presets.WITH_VIEWS, presets.FOREST)
     return model, rows
 
 
@@ -99,10 +99,10 @@ def compare_boosted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = forest_rows(ListingTables(spark, data_dir)).persist()
     try:
         train = training_side(rows)
-        settings = {"boosted": jobs.BOOSTED_HELDOUT, "forest": jobs.FOREST}
+        settings = {"boosted": presets.BOOSTED_HELDOUT, "forest": presets.FOREST}
         parts = []
         for name, setting in settings.items():
-            model = fit_model(train, jobs.WITH_VIEWS, setting)
+            model = fit_model(train, presets.WITH_VIEWS, setting)
             scored = score(model, rows, keep=["days", "side"]).withColumn("model", F.lit(name))
             parts.append(scored)
         both = parts[0].unionByName(parts[1])
@@ -161,8 +161,8 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh_path(spark, "active_documents"), model_path, as_of=RUN_DATE,
     )
     model = load_model(model_path)
-    rows = jobs.active_boosted_rows(jobs.history_rows(spark, t.path("history_lines")))
-    scored = score(model, jobs.side(rows, "test"), keep=["days"])
+    rows = presets.active_boosted_rows(jobs.history_rows(spark, t.path("history_lines")))
+    scored = score(model, held_out_side(rows), keep=["days"])
     return metrics(scored, columns=("n_rows", "rmse", "mae", "mse", "r2"))
 
 
@@ -250,8 +250,8 @@ def score_snapshot_saved_model(spark: SparkSession, data_dir: str, as_of=RUN_DAT
     """Daily snapshot rows scored with a saved boosted model trained without page views."""
     t = ListingTables(spark, data_dir)
     model_path = fresh_path(spark, "boosted_active_model")
-    rows = jobs.active_boosted_rows(jobs.history_rows(spark, t.path("history_lines")))
-    save_model(fit_model(jobs.side(rows, "train"), jobs.NO_VIEWS, jobs.BOOSTED_ACTIVE), model_path)
+    rows = presets.active_boosted_rows(jobs.history_rows(spark, t.path("history_lines")))
+    save_model(fit_model(training_side(rows), presets.NO_VIEWS, presets.BOOSTED_ACTIVE), model_path)
     out = fresh_path(spark, "snapshot_forecast")
     return jobs.score_snapshot_saved_model(
         spark, t.path("snapshot_lines"), model_path, out, as_of=as_of, single_file=True

@@ -11,11 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_forecast.constants import (
-    ACCEPTED_YEARS, CATEGORICAL, NUMERIC_NO_VIEWS, NUMERIC_WITH_VIEWS,
-)
 from listing_forecast.operators import cleaning
-from listing_forecast.operators.features import with_hash_side
+from listing_forecast.plans import presets
 from listing_forecast.sources import (
     HISTORY, SNAPSHOT, header_of, parse_lines, positional_columns, read_active, read_lines,
     select_positions, short_lines, table_path,
@@ -95,34 +92,27 @@ class ListingTables:
         return cleaning.clean_active(self.active_typed(), required)
 
 
-# Row sets of the training presets ------------------------------------------------------------
+# Row sets of the training presets over a data folder ------------------------------------------
 
 def boosted_heldout_rows(tables: ListingTables) -> DataFrame:
     """Clean history, missing numbers set to 0, with the hash side of each vehicle."""
-    return with_hash_side(cleaning.fill_zero(tables.history_clean(), NUMERIC_WITH_VIEWS))
+    return presets.heldout_rows(tables.history_clean())
 
 
 def boosted_active_rows(tables: ListingTables) -> DataFrame:
     """Clean history with an accepted model year, missing mileage, price and photos set to 0."""
-    clean = cleaning.filter_allowed(tables.history_clean(), "model_year", ACCEPTED_YEARS)
-    return with_hash_side(cleaning.fill_zero(clean, NUMERIC_NO_VIEWS))
+    return presets.active_boosted_rows(tables.history_clean())
 
 
 def forest_rows(tables: ListingTables) -> DataFrame:
     """Clean history with an accepted model year and all four numeric features present."""
-    clean = cleaning.filter_allowed(tables.history_clean(), "model_year", ACCEPTED_YEARS)
-    return with_hash_side(cleaning.drop_incomplete(clean, NUMERIC_WITH_VIEWS))
-
-
-def training_side(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("side") == "train")
-
+    return presets.forest_training_rows(tables.history_clean())
 
-def held_out_side(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("side") == "test")
 
+training_side = presets.training_side
+held_out_side = presets.held_out_side
 
 __all__ = [
     "ListingTables", "boosted_heldout_rows", "boosted_active_rows", "forest_rows",
-    "training_side", "held_out_side", "CATEGORICAL",
+    "training_side", "held_out_side",
 ]
