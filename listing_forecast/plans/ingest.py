@@ -19,21 +19,35 @@ from listing_forecast.session import fresh_path
 from listing_forecast.sinks import write_table
 from listing_forecast.sources import (
     HISTORY, SNAPSHOT, drop_header, header_of, positional_columns, read_active, read_lines,
+    short_lines,
 )
 
 
 # Jobs that write clean tables -----------------------------------------------------------------
 
 def ingest_lines(
-    spark: SparkSession, lines_path: str, clean_path: str, quarantine_path: str, layout=HISTORY
+    spark: SparkSession, lines_path: str, clean_path: str, quarantine_path: str, layout=HISTORY,
+    on_short: str = "quarantine",
 ) -> DataFrame:
     """Parse, validate and type a line table; write the clean rows and the quarantine.
 
-    The classified lines are persisted so both outputs come from one scan of the input.
-    Returns the clean table as written.
+    ``on_short="quarantine"`` sets lines with too few fields aside with the other rejects;
+    ``on_short="error"`` raises, naming the first such line, before anything is written. The
+    classified lines are persisted so both outputs come from one scan of the input. Returns the
+    clean table as written.
     """
     lines = read_lines(spark, lines_path)
-    classified = cleaning.classify_lines(lines, layout, header_of(lines)).persist()
+    header = header_of(lines)
+    if on_short == "error":
+        first = short_lines(lines, layout, header).orderBy("file_name", "line_no").first()
+        if first is not None:
+            raise ValueError(
+                f"line {first['line_no']} of {first['file_name']} has {first['n_fields']} fields,"
+                f" fewer than {layout.min_fields}"
+            )
+    elif on_short != "quarantine":
+        raise ValueError(f"unknown on_short: {on_short!r}")
+    classified = cleaning.classify_lines(lines, layout, header).persist()
     try:
         write_table(cleaning.typed_clean(classified, layout), clean_path)
         write_table(cleaning.rejected_lines(classified), quarantine_path)

@@ -92,3 +92,18 @@ def test_missing_input_raises_and_leaves_earlier_output(spark, sf_small, scratch
             out, heldout, f"{scratch_dir}/model", as_of=AS_OF, prefix="demo",
         )
     assert sorted(os.listdir(out)) == before
+
+
+def test_ingest_quarantines_or_rejects_short_lines(spark, scratch_dir):
+    from listing_forecast.plans.ingest import ingest_lines
+    from helpers import HISTORY_HEADER, history_line, line_table
+
+    path = f"{scratch_dir}/lines"
+    line_table(spark, [HISTORY_HEADER, history_line("V1"), "V2,x,501O", history_line("V3", days="0")]).write.parquet(path)
+    clean = ingest_lines(spark, path, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
+    assert [r["vehicle_id"] for r in clean.collect()] == ["V1"]
+    rules = sorted((r["line_no"], r["rule"]) for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect())
+    assert rules == [(3, "short_line"), (4, "days_invalid")]
+    with pytest.raises(ValueError, match="line 3"):
+        ingest_lines(spark, path, f"{scratch_dir}/clean2", f"{scratch_dir}/q2", on_short="error")
+    assert not os.path.exists(f"{scratch_dir}/clean2")
