@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries that have one exact answer.
+"""Expected results in SQL (DuckDB dialect) for the queries that have one exact answer.
 
 Each statement reads the tables registered as views under their own names (``history_lines``,
 ``snapshot_lines``, ``active_listings``) and states independently of the Spark code what a query
@@ -330,8 +330,8 @@ SELECT t.file_name, t.line_no, CAST((SELECT w FROM total) + 4 AS INTEGER) AS siz
 FROM train t LEFT JOIN vectors v ON v.rid = t.rid"""
 
 
-def reference_sql() -> dict:
-    """Query name to its reference SQL."""
+def expected_sql() -> dict:
+    """Query name to its expected-result SQL."""
     return {
         "history_header_removal": HISTORY_HEADER_REMOVAL,
         "history_parse": HISTORY_PARSE,

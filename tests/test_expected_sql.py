@@ -1,10 +1,10 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import duckdb
 import pytest
 
 from listing_forecast.plans import ingest, modeling, summaries
-from listing_forecast.plans.reference_sql import reference_sql
+from listing_forecast.plans.expected_sql import expected_sql
 
 from helpers import normalized
 
@@ -37,13 +37,13 @@ def duck(sf_dir):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, sf_small, name):
-    sql = reference_sql()[name]
+def test_query_matches_expected_sql(spark, sf_small, name):
+    sql = expected_sql()[name]
     got_df = QUERIES[name](spark, sf_small)
     cur = duck(sf_small).execute(sql)
     assert list(got_df.columns) == [d[0] for d in cur.description]
     assert normalized(got_df.collect()) == normalized(cur.fetchall())
 
 
-def test_every_reference_sql_has_a_query():
-    assert set(reference_sql()) - {"stream_ingest_history_files", "stream_market_days_summary"} <= set(QUERIES)
+def test_every_expected_sql_has_a_query():
+    assert set(expected_sql()) - {"stream_ingest_history_files", "stream_market_days_summary"} <= set(QUERIES)
