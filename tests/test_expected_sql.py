@@ -1,5 +1,7 @@
 """Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -36,11 +38,20 @@ def duck(sf_dir):
     return con
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def tables_dir(request, data_root):
+    """The smallest scale factor, and the copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is missing")
+    return path
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_expected_sql(spark, sf_small, name):
+def test_query_matches_expected_sql(spark, tables_dir, name):
     sql = expected_sql()[name]
-    got_df = QUERIES[name](spark, sf_small)
-    cur = duck(sf_small).execute(sql)
+    got_df = QUERIES[name](spark, tables_dir)
+    cur = duck(tables_dir).execute(sql)
     assert list(got_df.columns) == [d[0] for d in cur.description]
     assert normalized(got_df.collect()) == normalized(cur.fetchall())
 
