@@ -46,9 +46,19 @@ class JobResult:
 
 
 def history_rows(spark: SparkSession, history_path: str) -> DataFrame:
-    """Clean history from a line table; raises when the input is missing."""
-    lines = read_lines(spark, history_path)
-    return cleaning.clean_history(lines, header_of(lines))
+    """Clean history rows from ``history_path``: either a raw line table (``file_name, line_no,
+    value``), which is parsed and validated here, or a clean table written earlier by the
+    ingest job, which is read as it is (columnar, so each job reads only the columns it uses and
+    raw lines are parsed once per feed). Raises when the input is missing."""
+    return _clean_rows(spark, history_path, cleaning.clean_history)
+
+
+def _clean_rows(spark: SparkSession, path: str, clean) -> DataFrame:
+    stored = spark.read.parquet(path)
+    if "value" in stored.columns:
+        lines = read_lines(spark, path)
+        return clean(lines, header_of(lines))
+    return stored.drop("batch_id") if "batch_id" in stored.columns else stored
 
 
 def active_rows(spark: SparkSession, active_path: str, model=None) -> DataFrame:
@@ -162,9 +172,9 @@ def read_key_value_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def snapshot_scoring_rows(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """Clean snapshot rows with missing mileage, price or photo count set to 0."""
-    lines = read_lines(spark, snapshot_path)
-    clean = cleaning.clean_snapshot(lines, header_of(lines))
+    """Clean snapshot rows (from a line table or an ingested clean table) with missing
+    mileage, price or photo count set to 0."""
+    clean = _clean_rows(spark, snapshot_path, cleaning.clean_snapshot)
     return cleaning.fill_zero(clean, NUMERIC_NO_VIEWS)
 
 

@@ -107,3 +107,14 @@ def test_ingest_quarantines_or_rejects_short_lines(spark, scratch_dir):
     with pytest.raises(ValueError, match="line 3"):
         ingest_lines(spark, path, f"{scratch_dir}/clean2", f"{scratch_dir}/q2", on_short="error")
     assert not os.path.exists(f"{scratch_dir}/clean2")
+
+
+def test_jobs_accept_an_ingested_clean_table(spark, sf_small, scratch_dir):
+    from listing_forecast.plans.ingest import ingest_lines
+
+    clean_path = f"{scratch_dir}/clean"
+    ingest_lines(spark, table_path(sf_small, "history_lines"), clean_path, f"{scratch_dir}/q")
+    from_raw = jobs.history_rows(spark, table_path(sf_small, "history_lines"))
+    from_clean = jobs.history_rows(spark, clean_path)
+    assert from_clean.columns == from_raw.columns
+    assert from_clean.exceptAll(from_raw).count() == 0 and from_raw.exceptAll(from_clean).count() == 0
