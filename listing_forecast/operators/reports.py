@@ -29,11 +29,12 @@ def days_on_sale_by_make_year(clean: DataFrame) -> DataFrame:
     )
 
 
-def days_quantiles_by_market(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+def days_quantiles_by_market(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per market: exact row count and approximate median and 90th percentile of days.
 
-    ``percentile_approx`` keeps a bounded summary per group and returns values that occur in
-    the data, with rank error at most ``1 / accuracy`` of the group size.
+    ``percentile_approx`` keeps a summary of about ``accuracy`` entries per group, merged across
+    partitions, and returns values that occur in the data with rank error at most
+    ``1 / accuracy`` of the group size (0.1% by default).
     """
     return clean.groupBy("dma_code").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -45,7 +46,8 @@ def distinct_vehicles_by_market(clean: DataFrame, lg_config_k: int = 14) -> Data
     """Per market: estimated distinct vehicles from an HLL sketch.
 
     The sketch counts exactly while few distinct ids have been seen and switches to the
-    probabilistic estimate (relative error about ``1.04 / sqrt(2^lg_config_k)``) beyond that.
+    probabilistic estimate (relative standard error about ``1.04 / sqrt(2^lg_config_k)``, 0.8% at
+    the default, so a 5% bound is six standard errors) beyond that.
     Repeated rows hash to the same register and never raise the estimate. Sketches merge across
     partitions, so only one small sketch per market and partition is shuffled.
     """
