@@ -11,7 +11,7 @@ with their category encodings, so scoring jobs never refit anything on the rows
 * :func:`score_active_saved_model`     - active inventory scored with a saved model, documents.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,9 @@ from listing_forecast.operators.evaluation import metrics
 from listing_forecast.operators.forecasts import (
     audit, key_value_rows, prediction_records, with_forecast,
 )
+from listing_forecast.operators.features import ONE_HOT
 from listing_forecast.operators.models import (
-    BoostedSettings, ForestSettings, check_columns, fit_model, load_model, required_columns,
+    BoostedSettings, FeatureSpec, ForestSettings, check_columns, fit_model, load_model, required_columns,
     save_model, score, tree_nodes,
 )
 from listing_forecast.plans.presets import (
@@ -74,14 +75,20 @@ def active_rows(spark: SparkSession, active_path: str, model=None) -> DataFrame:
     return cleaning.clean_active(typed, required)
 
 
+def _features(spec: FeatureSpec, encoding: str) -> FeatureSpec:
+    return replace(spec, encoding=encoding)
+
+
 def train_boosted_export_heldout(
     spark: SparkSession, history_path: str, output_path: str, model_path: str,
     tree_dump_path: "str | None" = None, as_of=None, settings: BoostedSettings = BOOSTED_HELDOUT,
+    encoding: str = ONE_HOT,
 ) -> JobResult:
     """Boosted trees on the training side of the hash split; one JSON document per held-out
-    vehicle with ``VEHICLE_ID``, ``PRED_DAYS`` and ``PREDICTED_DATE`` records."""
+    vehicle with ``VEHICLE_ID``, ``PRED_DAYS`` and ``PREDICTED_DATE`` records. ``encoding``
+    chooses one-hot slots (default) or indexed codes for the categorical features."""
     rows = heldout_rows(history_rows(spark, history_path))
-    model = fit_model(training_side(rows), WITH_VIEWS, settings)
+    model = fit_model(training_side(rows), _features(WITH_VIEWS, encoding), settings)
     save_model(model, model_path)
     scored = score(model, held_out_side(rows), keep=[KEY, "days"]).persist()
     try:
@@ -100,13 +107,13 @@ def train_boosted_export_heldout(
 
 def train_boosted_score_active(
     spark: SparkSession, history_path: str, active_path: str, output_path: str, model_path: str,
-    as_of=None, settings: BoostedSettings = BOOSTED_ACTIVE,
+    as_of=None, settings: BoostedSettings = BOOSTED_ACTIVE, encoding: str = ONE_HOT,
 ) -> JobResult:
     """Boosted trees without page views; one JSON document per active vehicle."""
     history = history_rows(spark, history_path)
     read_active(spark, active_path)
     rows = active_boosted_rows(history)
-    model = fit_model(training_side(rows), NO_VIEWS, settings)
+    model = fit_model(training_side(rows), _features(NO_VIEWS, encoding), settings)
     save_model(model, model_path)
     test_scored = score(model, held_out_side(rows), keep=[KEY, "days"])
     report = metrics(test_scored, columns=("n_rows", "rmse", "mae"))
@@ -123,14 +130,14 @@ def train_boosted_score_active(
 def train_forest_score_active(
     spark: SparkSession, history_path: str, active_path: str, output_path: str,
     heldout_output_path: str, model_path: str, as_of=None, prefix: str = "otb",
-    settings: ForestSettings = FOREST,
+    settings: ForestSettings = FOREST, encoding: str = ONE_HOT,
 ) -> JobResult:
     """Random forest; held-out and active key/value exports, train and test metrics and an
     audit of the scored active vehicles."""
     history = history_rows(spark, history_path)
     read_active(spark, active_path)
     rows = forest_training_rows(history)
-    model = fit_model(training_side(rows), WITH_VIEWS, settings)
+    model = fit_model(training_side(rows), _features(WITH_VIEWS, encoding), settings)
     save_model(model, model_path)
 
     scored_rows = score(model, rows, keep=[KEY, "days", "side"]).persist()

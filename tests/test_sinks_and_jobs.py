@@ -118,3 +118,13 @@ def test_jobs_accept_an_ingested_clean_table(spark, sf_small, scratch_dir):
     from_clean = jobs.history_rows(spark, clean_path)
     assert from_clean.columns == from_raw.columns
     assert from_clean.exceptAll(from_raw).count() == 0 and from_raw.exceptAll(from_clean).count() == 0
+
+
+def test_forest_job_with_indexed_codes(spark, sf_small, scratch_dir):
+    result = jobs.train_forest_score_active(
+        spark, table_path(sf_small, "history_lines"), table_path(sf_small, "active_listings"),
+        f"{scratch_dir}/kv", f"{scratch_dir}/heldout", f"{scratch_dir}/model", as_of=AS_OF,
+        prefix="demo", encoding="indexed",
+    )
+    audit = result.reports["audit"].first()
+    assert result.outputs["active"].count() == audit["n_keys"] == audit["n_vehicles"]
