@@ -1,8 +1,9 @@
 """Tree-ensemble regressors for days on sale, saved and loaded with their encodings.
 
 A fitted model is one ``PipelineModel``: indexer, unseen-value mapping, one-hot encoder,
-assembler and the regressor. Saving it keeps the category encoding learned in training, so a
-later job scores new rows with exactly the slots the trees were trained on.
+assembler and the regressor (or, with indexed codes, indexer, assembler and regressor). Saving
+it keeps the category encoding learned in training, so a later job scores new rows with exactly
+the slots the trees were trained on.
 """
 
 from dataclasses import dataclass
