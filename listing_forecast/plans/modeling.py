@@ -260,22 +260,31 @@ def score_snapshot_saved_model(spark: SparkSession, data_dir: str, as_of=RUN_DAT
 
 def sql_view_query(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Parsed listings and held-out forecasts registered as views ``listings`` and
-    ``forecasts`` and joined in SQL: mean actual and predicted days per market area."""
+    ``forecasts`` and answered in SQL: per market area, listed rows and their mean days on sale,
+    and forecast rows with their mean predicted days and first and last predicted dates.
+
+    Each view is aggregated to one row per market before the join, so repeated lines never
+    multiply each other and a large market is combined map-side first.
+    """
     t = ListingTables(spark, data_dir)
     model, rows = _forest(spark, data_dir)
-    forecasts = with_forecast(score(model, held_out_side(rows), keep=["file_name", "line_no"]), as_of)
+    forecasts = with_forecast(score(model, held_out_side(rows), keep=["dma_code"]), as_of)
     return query(
         spark,
         """
-        SELECT p.dma_code,
-               count(*) AS n_rows,
-               avg(try_cast(p.days AS DOUBLE)) AS mean_days,
-               avg(f.predicted_days) AS mean_predicted_days,
-               min(f.predicted_date) AS first_predicted_date,
-               max(f.predicted_date) AS last_predicted_date
-        FROM listings p
-        JOIN forecasts f ON p.file_name = f.file_name AND p.line_no = f.line_no
-        GROUP BY p.dma_code
+        WITH listed AS (
+          SELECT dma_code, count(*) AS n_listed, avg(try_cast(days AS DOUBLE)) AS mean_days
+          FROM listings GROUP BY dma_code
+        ), predicted AS (
+          SELECT dma_code, count(*) AS n_forecasts,
+                 avg(predicted_days) AS mean_predicted_days,
+                 min(predicted_date) AS first_predicted_date,
+                 max(predicted_date) AS last_predicted_date
+          FROM forecasts GROUP BY dma_code
+        )
+        SELECT l.dma_code, l.n_listed, l.mean_days, coalesce(p.n_forecasts, 0) AS n_forecasts,
+               p.mean_predicted_days, p.first_predicted_date, p.last_predicted_date
+        FROM listed l LEFT JOIN predicted p ON l.dma_code = p.dma_code
         """,
         listings=t.history_parsed(),
         forecasts=forecasts,
