@@ -107,3 +107,15 @@ def test_stream_scoring_equals_batch_scoring(spark, scratch_dir):
     assert normalized(streamed.collect()) == normalized(batch.collect())
     rules = {r["rule"] for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()}
     assert rules == {"days_invalid"}
+
+
+def test_a_replayed_batch_replaces_its_own_output(spark, scratch_dir):
+    from listing_forecast.streaming.files import _write_batch
+
+    path = f"{scratch_dir}/out"
+    first = spark.createDataFrame([("a",), ("b",)], "v string")
+    _write_batch(first, path, 0)
+    _write_batch(spark.createDataFrame([("c",)], "v string"), path, 1)
+    _write_batch(first, path, 0)  # the same batch written again after a failure
+    rows = sorted((r["v"], r["batch_id"]) for r in spark.read.parquet(path).collect())
+    assert rows == [("a", 0), ("b", 0), ("c", 1)]
