@@ -21,6 +21,7 @@ def line_table(spark, lines, file_name="history/2017-01-02/feed-000.csv"):
 def history_line(vid, dma="501O", mileage="1000", price="9000", photos="4", days="30",
                  views="10", total="55", make="20032O", model="30001O", year="2014O",
                  trim="40001O"):
+    """A made-up history feed line with the 15 positional fields."""
     return ",".join([vid, "x", dma, mileage, price, photos, days, views, total, "x", "x",
                      make, model, year, trim])
 

@@ -37,6 +37,7 @@ def test_lenient_number(spark):
         assert _one(spark, lenient_number(F.col("value")), text) == expected, repr(text)
 
 
+# Made-up feed lines for the test: repeats, padding, both ends of the days range and bad values.
 EDGE_LINES = [
     HISTORY_HEADER,
     history_line("V1", price="15999", views="120"),

@@ -58,6 +58,7 @@ def test_stream_summary_equals_batch_summary_after_restart(spark, scratch_dir):
 
 
 def _snapshot_line(vid, day, dma="611O", price="12000", mileage="40000", days="12"):
+    """A made-up snapshot line with the 28 positional fields."""
     fields = [""] * 28
     fields[0], fields[1], fields[2] = vid, "S1", f"2017-06-0{day}"
     fields[7], fields[8], fields[9], fields[10], fields[11] = dma, "20032O", "30001O", "2014O", "40001O"
