@@ -47,3 +47,23 @@ def test_active_union_of_schemas_and_positions(spark, scratch_dir):
     text = {r["vehicle_id"]: r for r in select_positions(raw, ACTIVE).collect()}
     assert text["A1"]["mileage"] == "10" and text["A1"]["vdp_views"] is None
     assert text["A2"]["price"] is None and text["A2"]["trim_id"] == "40002O"
+
+
+def test_null_codes_in_active_rows_are_dropped_not_errors(spark, scratch_dir):
+    from listing_forecast.operators.cleaning import active_typed, clean_active
+    from listing_forecast.sources import positional_columns
+
+    # Made-up inventory rows: one complete, one without a make code, one with an empty trim.
+    schema = ("vehicle_id string, seller_id string, dma_code string, mileage int, price int, "
+              "photo_count int, vdp_views int, total_vehicles int, median_price int, "
+              "make_id string, make_model_id string, model_year string, trim_id string")
+    rows = [
+        ("A1", "S", "501O", 10, 20, 3, 4, 5, 7, "20032O", "30001O", "2014O", "40001O"),
+        ("A2", "S", "501O", 10, 20, 3, 4, 5, 7, None, "30001O", "2014O", "40001O"),
+        ("A3", "S", "501O", 10, 20, 3, 4, 5, None, "20032O", "30001O", "2014O", ""),
+    ]
+    path = os.path.join(scratch_dir, "active")
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    raw = read_active(spark, path)
+    kept = clean_active(active_typed(raw, positional_columns(raw)))
+    assert sorted(r["vehicle_id"] for r in kept.collect()) == ["A1", "A3"]
