@@ -32,9 +32,10 @@ def ingest_lines(
     """Parse, validate and type a line table; write the clean rows and the quarantine.
 
     ``on_short="quarantine"`` sets lines with too few fields aside with the other rejects;
-    ``on_short="error"`` raises, naming the first such line, before anything is written. The
-    classified lines are persisted so both outputs come from one scan of the input. Returns the
-    clean table as written.
+    ``on_short="error"`` raises, naming the first such line, before anything is written. The two
+    outputs are written by two passes over the input rather than from a cache of every
+    classified line, which at full scale would be as large as the raw feed; each pass reads only
+    the line columns and parses each line once. Returns the clean table as written.
     """
     lines = read_lines(spark, lines_path)
     header = header_of(lines)
@@ -47,12 +48,9 @@ def ingest_lines(
             )
     elif on_short != "quarantine":
         raise ValueError(f"unknown on_short: {on_short!r}")
-    classified = cleaning.classify_lines(lines, layout, header).persist()
-    try:
-        write_table(cleaning.typed_clean(classified, layout), clean_path)
-        write_table(cleaning.rejected_lines(classified), quarantine_path)
-    finally:
-        classified.unpersist()
+    classified = cleaning.classify_lines(lines, layout, header)
+    write_table(cleaning.typed_clean(classified, layout), clean_path)
+    write_table(cleaning.rejected_lines(classified), quarantine_path)
     return spark.read.parquet(clean_path)
 
 
