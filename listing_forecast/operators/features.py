@@ -7,7 +7,9 @@ The vector is the five one-hot blocks followed by the unscaled numeric fields.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from listing_forecast.operators.ranking import position_within
 FEATURES = "features"
 
 
+def is_indexed(stages: list) -> bool:
+    """True when fitted encoding stages feed indexed codes (no one-hot stage)."""
+    return not any(isinstance(stage, OneHotEncoderModel) for stage in stages)
+
+
 def index_col(c: str) -> str:
     return f"{c}_index"
 
@@ -82,9 +89,16 @@ def one_hot_layout(index: DataFrame) -> DataFrame:
 
 ONE_HOT = "one_hot"
 INDEXED = "indexed"
+AUTO = "auto"
+# Largest number of binned cells (rows x one-hot slots) that ``auto`` trains one-hot on: the tree
+# learner keeps one integer per slot per row, so 4e9 cells is about 16 GB across the cluster.
+ONE_HOT_CELL_BUDGET = 4_000_000_000
 
 
-def fit_encoding(train: DataFrame, categorical, numeric, encoding: str = ONE_HOT) -> list:
+def fit_encoding(
+    train: DataFrame, categorical, numeric, encoding: str = ONE_HOT,
+    one_hot_budget: int = ONE_HOT_CELL_BUDGET,
+) -> list:
     """Fits the encoding stages on training rows and returns them as transformers.
 
     ``one_hot`` stages: one multi-column ``StringIndexer`` (one pass for all columns), a SQL
@@ -92,8 +106,9 @@ def fit_encoding(train: DataFrame, categorical, numeric, encoding: str = ONE_HOT
     ``k - 1`` slots and a ``VectorAssembler``. ``indexed`` stages: the indexer and an assembler
     of the index columns, which keep their category metadata, so trees split on sets of codes
     directly; the vector has one slot per column instead of one per code, which keeps tree
-    training cost independent of vocabulary size. The stages go into the saved model, so
-    scoring never refits them.
+    training cost independent of vocabulary size. ``auto`` picks one-hot when the training rows
+    times the one-hot width fit ``one_hot_budget`` cells, indexed codes beyond it. The stages go
+    into the saved model, so scoring never refits them.
     """
     categorical = list(categorical)
     indexer = StringIndexer(
@@ -102,6 +117,9 @@ def fit_encoding(train: DataFrame, categorical, numeric, encoding: str = ONE_HOT
         stringOrderType="frequencyDesc",
         handleInvalid="keep",
     ).fit(train)
+    if encoding == AUTO:
+        width = sum(len(labels) - 1 for labels in indexer.labelsArray)
+        encoding = ONE_HOT if width * train.count() <= one_hot_budget else INDEXED
     if encoding == INDEXED:
         assembler = VectorAssembler(
             inputCols=[index_col(c) for c in categorical] + list(numeric),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.features import (
-    FEATURES, INDEXED, ONE_HOT, fit_encoding, index_col, vec_col,
+    AUTO, FEATURES, ONE_HOT_CELL_BUDGET, fit_encoding, index_col, is_indexed, vec_col,
 )
 from listing_forecast.session import spread
 
@@ -53,7 +53,8 @@ class FeatureSpec:
     categorical: tuple = CATEGORICAL
     numeric: tuple = NUMERIC_WITH_VIEWS
     label: str = "days"
-    encoding: str = ONE_HOT
+    encoding: str = AUTO
+    one_hot_budget: int = ONE_HOT_CELL_BUDGET
 
 
 def regressor(settings, label: str = "days"):
@@ -85,10 +86,12 @@ def fit_model(train: DataFrame, spec: FeatureSpec, settings) -> PipelineModel:
     cols = list(dict.fromkeys([*spec.categorical, *spec.numeric, spec.label]))
     rows = spread(train.select(*cols)).persist()
     try:
-        stages = fit_encoding(rows, spec.categorical, spec.numeric, spec.encoding)
+        stages = fit_encoding(
+            rows, spec.categorical, spec.numeric, spec.encoding, spec.one_hot_budget
+        )
         encoded = PipelineModel(stages=stages).transform(rows)
         estimator = regressor(settings, spec.label)
-        if spec.encoding == INDEXED:
+        if is_indexed(stages):
             # Every code of a column (plus the unseen bucket) needs its own bin.
             widest = max(len(labels) for labels in stages[0].labelsArray) + 1
             estimator.setMaxBins(max(settings.max_bins, widest))

@@ -174,3 +174,15 @@ def test_indexed_encoding_trains_scores_and_dumps(spark, scratch_dir):
     split_names = [n["feature"] for n in nodes if n["feature"] is not None]
     assert split_names
     assert all(n["threshold"] is None for n in nodes if n["feature"] and " in {" in n["feature"])
+
+
+def test_auto_encoding_follows_the_cell_budget(spark):
+    from listing_forecast.operators.features import is_indexed
+
+    rows = _rows(spark)
+    roomy = fit_model(rows, FeatureSpec(encoding="auto"), BoostedSettings(max_iter=2, max_depth=2))
+    tight = fit_model(rows, FeatureSpec(encoding="auto", one_hot_budget=10),
+                      BoostedSettings(max_iter=2, max_depth=2))
+    assert not is_indexed(roomy.stages[:-1]) and is_indexed(tight.stages[:-1])
+    assert tight.stages[-1].numFeatures == len(CATEGORICAL) + len(NUMERIC_WITH_VIEWS)
+    assert score(tight, rows, keep=["vehicle_id"]).count() == rows.count()
