@@ -56,7 +56,7 @@ class StoredHeader:
         self.known = False
         self.value = None
 
-    def _load(self) -> bool:
+    def load(self) -> bool:
         try:
             rows = self.spark.read.schema("header string").parquet(self.path).collect()
         except AnalysisException:  # nothing stored yet
@@ -67,7 +67,7 @@ class StoredHeader:
         return True
 
     def resolve(self, landed: DataFrame) -> "str | None":
-        if self.known or self._load():
+        if self.known or self.load():
             return self.value
         header = header_of(landed)
         if header is None:
@@ -116,7 +116,7 @@ def stream_header(spark: SparkSession, landing_dir: str, checkpoint_dir: str) ->
     """The header of a stream, fixed when it first starts: line 1 of the smallest file name
     landed so far, stored beside the checkpoint so restarts reuse it."""
     stored = StoredHeader(spark, f"{checkpoint_dir}/header")
-    if stored._load():
+    if stored.load():
         return stored.value
     landed = spark.read.schema(LINES_SCHEMA).parquet(landing_dir)
     return stored.resolve(landed)
