@@ -128,3 +128,35 @@ def test_forest_job_with_indexed_codes(spark, sf_small, scratch_dir):
     )
     audit = result.reports["audit"].first()
     assert result.outputs["active"].count() == audit["n_keys"] == audit["n_vehicles"]
+
+
+def test_active_rows_needed_depend_on_the_model(spark, scratch_dir):
+    from listing_forecast.constants import NUMERIC_NO_VIEWS
+    from listing_forecast.operators.models import BoostedSettings, FeatureSpec, fit_model, save_model
+
+    # Made-up inventory: A2 has no page views, A3 has no price.
+    schema = ("vehicle_id string, seller_id string, dma_code string, mileage int, price int, "
+              "photo_count int, vdp_views int, total_vehicles int, median_price int, "
+              "make_id string, make_model_id string, model_year string, trim_id string")
+    active = [
+        ("A1", "S", "611O", 1000, 9000, 3, 4, 5, 7, "20032O", "30001O", "2014O", "40001O"),
+        ("A2", "S", "611O", 1000, 9500, 3, None, 5, 7, "20032O", "30001O", "2014O", "40001O"),
+        ("A3", "S", "501O", 1000, None, 3, 4, 5, 7, "20032O", "30001O", "2014O", "40001O"),
+    ]
+    active_path = f"{scratch_dir}/active"
+    spark.createDataFrame(active, schema).write.parquet(active_path)
+    train = spark.createDataFrame(
+        [(["611O", "501O"][i % 2], "20032O", "30001O", "2014O", "40001O", float(i * 100),
+          float(8000 + 50 * i), 3.0, float(i % 7), float(10 + i % 40)) for i in range(80)],
+        "dma_code string, make_id string, make_model_id string, model_year string, "
+        "trim_id string, mileage double, price double, photo_count double, vdp_views double, "
+        "days double",
+    )
+    no_views = f"{scratch_dir}/no_views"
+    with_views = f"{scratch_dir}/with_views"
+    save_model(fit_model(train, FeatureSpec(numeric=NUMERIC_NO_VIEWS), BoostedSettings(max_iter=2, max_depth=2)), no_views)
+    save_model(fit_model(train, FeatureSpec(), BoostedSettings(max_iter=2, max_depth=2)), with_views)
+    a = jobs.score_active_saved_model(spark, active_path, no_views, f"{scratch_dir}/a", as_of=AS_OF)
+    b = jobs.score_active_saved_model(spark, active_path, with_views, f"{scratch_dir}/b", as_of=AS_OF)
+    assert sorted(r["vehicle_id"] for r in a.outputs["documents"].collect()) == ["A1", "A2"]
+    assert sorted(r["vehicle_id"] for r in b.outputs["documents"].collect()) == ["A1"]
