@@ -142,7 +142,9 @@ def market_summary_stream(
     state is hash-partitioned by market and vehicle, so a market holding a large share of the
     rows is spread over all state partitions; for large state, set
     ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider before the first
-    start. The header is fixed by the first landed file (see :func:`stream_header`).
+    start. The number of state partitions is taken from ``spark.sql.shuffle.partitions`` at the
+    first start and kept in the checkpoint, so size it for the expected state then. The header
+    is fixed by the first landed file (see :func:`stream_header`).
     """
     header = stream_header(spark, landing_dir, checkpoint_dir)
     lines = read_line_stream(spark, landing_dir, files_per_trigger)
