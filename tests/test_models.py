@@ -186,3 +186,17 @@ def test_auto_encoding_follows_the_cell_budget(spark):
     assert not is_indexed(roomy.stages[:-1]) and is_indexed(tight.stages[:-1])
     assert tight.stages[-1].numFeatures == len(CATEGORICAL) + len(NUMERIC_WITH_VIEWS)
     assert score(tight, rows, keep=["vehicle_id"]).count() == rows.count()
+
+
+def test_single_valued_columns_give_empty_one_hot_blocks(spark):
+    # Made-up rows where every code column holds one value.
+    rows = spark.createDataFrame(
+        [("611O", "20032O", "30001O", "2014O", "40001O", float(i), float(i * 10), 1.0, 2.0,
+          float(10 + i % 5)) for i in range(50)],
+        "dma_code string, make_id string, make_model_id string, model_year string, "
+        "trim_id string, mileage double, price double, photo_count double, vdp_views double, "
+        "days double",
+    )
+    model = fit_model(rows, FeatureSpec(encoding="one_hot"), BoostedSettings(max_iter=2, max_depth=2))
+    assert model.stages[-1].numFeatures == len(NUMERIC_WITH_VIEWS)
+    assert score(model, rows, keep=["days"]).count() == 50
