@@ -160,3 +160,15 @@ def test_active_rows_needed_depend_on_the_model(spark, scratch_dir):
     b = jobs.score_active_saved_model(spark, active_path, with_views, f"{scratch_dir}/b", as_of=AS_OF)
     assert sorted(r["vehicle_id"] for r in a.outputs["documents"].collect()) == ["A1", "A2"]
     assert sorted(r["vehicle_id"] for r in b.outputs["documents"].collect()) == ["A1"]
+
+
+def test_ingest_missing_input_leaves_earlier_tables(spark, sf_small, scratch_dir):
+    from listing_forecast.plans.ingest import ingest_lines
+
+    clean, quarantine = f"{scratch_dir}/clean", f"{scratch_dir}/quarantine"
+    first = ingest_lines(spark, table_path(sf_small, "history_lines"), clean, quarantine).count()
+    before = sorted(os.listdir(clean))
+    with pytest.raises(AnalysisException):
+        ingest_lines(spark, f"{scratch_dir}/missing", clean, quarantine)
+    assert sorted(os.listdir(clean)) == before
+    assert spark.read.parquet(clean).count() == first
