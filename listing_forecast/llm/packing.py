@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listing_forecast.llm.tables import documents, pick, store
+from listing_forecast.llm.tables import Words, blocks, documents, pick, runs, store, utf8
 
 CAPACITY = 2048
 END = np.uint32(0).tobytes()
@@ -45,39 +46,84 @@ class WordTokenizer:
 
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-        self.mark = {m: self.ids([chr(m)])[0] for m in self.MARKS}
-
-    def ids(self, words: list[str]) -> list[bytes]:
-        found = self.model.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        self.ends = np.zeros(self.model.get_vocab_size(), bool)
+        for token, k in self.model.get_vocab().items():
+            self.ends[k] = token.endswith("</w>")
+        self.forget()
+
+    def forget(self) -> None:
+        """known: number of each word; ids of word k are tokens[first[k] : first[k] + size[k]]."""
+        self.known: dict[bytes, int] = {}
+        self.stems: dict[str, tuple[int, int]] = {}
+        self.tokens = np.zeros(0, np.uint32)
+        self.first = self.size = np.zeros(0, np.int64)
+        self.learn([bytes([m]) for m in self.MARKS])
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+        first = len(self.tokens) + np.cumsum(sizes) - sizes
+        self.tokens = np.concatenate([self.tokens, ids])
+        return list(zip(first.tolist(), sizes.tolist(), strict=True))
+
+    def learn_stems(self, stems: list[str]) -> None:
+        """Words of letters only are one unit to the tokenizer, whose last token shows where it
+        ends, so many are encoded at once."""
+        plain = [x for x in stems if x.isalpha()]
+        rest = [x for x in stems if not x.isalpha()]
+        joined = [" ".join(plain[k : k + 64]) for k in range(0, len(plain), 64)]
+        found = [x.ids for x in self.model.encode_batch_fast(joined + rest,
+                                                             add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found[: len(joined)]), np.uint32)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        self.stems.update(zip(plain, self.add(ids, np.diff(ends, prepend=0)), strict=True))
+        found = found[len(joined) :]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64)
+        self.stems.update(zip(rest, self.add(ids, sizes), strict=True))
 
     def learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > CACHE_WORDS:
-            self.known.clear()
-            self.stems.clear()
-        parts = {}
-        for word in words:
-            stem = word.decode().replace("Σ", "σ").lower()  # no special form at the end of a word
-            marked = word[-1] in self.MARKS and stem[-2:-1].isalnum()
-            parts[word] = (stem[:-1], self.mark[word[-1]]) if marked else (stem, b"")
-        new = [x for x in {stem for stem, _ in parts.values()} if x not in self.stems]
-        self.stems.update(zip(new, self.ids(new), strict=True))
-        for word, (stem, mark) in parts.items():
-            self.known[word] = self.stems[stem] + mark
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """32-bit ids of each text, in the machine's (little-endian) byte order."""
-        for at in range(0, len(texts), 100):
-            split = [x.encode().split() for x in texts[at : at + 100]]
-            every = set().union(*split)
-            if new := [x for x in every if x not in self.known]:
+        """Numbers new words. One that ends in a mark gets a copy of its stem's ids and the
+        mark's."""
+        stems = [x.decode().replace("Σ", "σ").lower() for x in words]  # σ has no special end form
+        marked = [len(x) > 1 and x[-1] in self.MARKS and y[-2].isalnum()
+                  for x, y in zip(words, stems, strict=True)]
+        stems = [x[:-1] if m else x for x, m in zip(stems, marked, strict=True)]
+        self.learn_stems(list(set(stems).difference(self.stems)))
+        place = np.array([self.stems[x] for x in stems], np.int64).reshape(-1, 2)
+        again = np.flatnonzero(marked)
+        if len(again):
+            mark = np.array([self.stems[chr(words[k][-1])] for k in again], np.int64)
+            both = np.stack([place[again], mark], 1).reshape(-1, 2)
+            sizes = both[:, 1].reshape(-1, 2).sum(1)
+            place[again] = self.add(self.tokens[runs(both[:, 0], both[:, 1])], sizes)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)),
+                              strict=True))
+        self.first = np.concatenate([self.first, place[:, 0]])
+        self.size = np.concatenate([self.size, place[:, 1]])
+
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """32-bit ids of each UTF-8 text."""
+        for _, block in blocks(texts):
+            words = Words(block)
+            _, one, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            own = [block[t][s:e] for t, s, e in zip(
+                *(x[one].tolist() for x in (words.text, words.start, words.end)), strict=True)]
+            if len(self.known) > CACHE_WORDS:
+                self.forget()
+            if new := [x for x in own if x not in self.known]:
                 self.learn(new)
-                if new := [x for x in every if x not in self.known]:  # the memory was cleared
-                    self.learn(new)
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+            number = np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))[which]
+            size = self.size[number]
+            ids = self.tokens[runs(self.first[number], size)]
+            ends = np.concatenate([[0], np.cumsum(size)])[words.first_word]
+            for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False):
+                yield ids[a:b]
+
+
+@cache
+def tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, which keeps what it has learnt for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -87,17 +133,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     cut. Returns doc_id, piece, start, length, ids_crc32.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    known: dict[str, WordTokenizer] = {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if not known:
-            known["it"] = WordTokenizer(tokenizer_path)
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
-            texts = [x or "" for x in batch.column(1).to_pylist()]
-            for k, ids in enumerate(known["it"].encode(texts)):
-                ids += END
+            for k, ids in enumerate(tokenizer(tokenizer_path).encode(utf8(batch.column(1)))):
+                ids = ids.tobytes() + END
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     row.append(k)

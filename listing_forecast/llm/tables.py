@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +44,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
+@cache
+def _powers(base: np.uint64, bits: int) -> np.ndarray:
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; a worker keeps those that it has computed."""
+    return _powers(base, max(n - 1, 1).bit_length())[:n]
+
+
+def runs(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """first[0], first[0] + 1, ... (size[0] numbers), then those of first[1], and so on."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 def blocks(texts: Iterable[bytes]) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of consecutive texts of about BLOCK_BYTES, each with its first position."""
     first, held, size = 0, [], 0
