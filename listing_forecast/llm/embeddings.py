@@ -40,7 +40,7 @@ def rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 
 def buckets(x: np.ndarray) -> np.ndarray:
     """64-bit buckets of unit vectors, as (rows, TABLES, 1 + PROBES), the own bucket first."""
-    width = 1 << max(x.shape[1] - 1, 1).bit_length()
+    width = max(4, 1 << (x.shape[1] - 1).bit_length())
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     rng, out = np.random.default_rng(x.shape[1]), np.empty((len(x), TABLES, 1 + PROBES), U)
     rows = np.arange(len(x))[:, None]

@@ -13,11 +13,16 @@ import pytest
 import corpus_pipeline
 from listing_forecast.llm import (
     components,
+    embeddings,
+    languages,
     line_duplicates,
     near_duplicates,
     packing,
+    passages,
     personal_data,
+    pieces,
     quality_rules,
+    repeated_strings,
 )
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -293,3 +298,131 @@ def test_pipeline_handles_odd_and_empty_tables(spark):
         # Of the near copy, the line that differs is left.
         left = {len(ODD) + k for k in (0, 1, 2, 3, 4, 5, 7)}
         assert {r.doc_id for r in packed} == (left if texts else set())
+
+
+@pytest.mark.parametrize("window", [80, 100])
+def test_repeated_strings_equal_brute_force(spark, window):
+    rng, texts = random.Random(11), [*ODD[:6], "é" * 300, "ab" * 200]
+    shared = [sentence(rng, 60) for _ in range(4)]
+    for _ in range(40):
+        parts = [sentence(rng, rng.randint(1, 30)) for _ in range(3)]
+        cut = rng.choice(shared)
+        parts.insert(rng.randint(0, 3), cut[rng.randint(0, 99) : len(cut) - rng.randint(0, 99)])
+        texts.append(" ".join(parts))
+    texts += texts[-2:]
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(t[i : i + window] for t in data for i in range(len(t) - window + 1))
+    docs = table(spark, texts).selectExpr("doc_id id", "text", "row")
+    got = {r.id: r for r in repeated_strings.remove_repeats(docs, window).collect()}
+    assert len(got) == len(texts)
+    for k, t in enumerate(data):
+        gone = bytearray(len(t) + 1)
+        for i in range(len(t) - window + 1):
+            if seen[t[i : i + window]] > 1:
+                gone[i : i + window] = b"\1" * window
+        left = bytes(c for c, g in zip(t, gone, strict=False) if not g)
+        r = got[k]
+        assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (
+            len(t), sum(gone), bytes(gone).count(b"\1\0"), hashlib.sha256(left).hexdigest()), k
+
+
+def test_shared_passages(spark):
+    rng = random.Random(12)
+    words = lambda n: sentence(rng, n).split()
+    passage, texts = words(70), [*ODD]
+    for k in range(30):
+        own = list(passage)
+        if k < 20:
+            own[10 + k] = "changed"
+            texts.append(" ".join(words(60) + own + words(60)))
+        else:
+            texts.append(" ".join(words(90)))
+    texts += [texts[-1], " ".join(words(20) + passage[:40] + words(20))]
+    got = passages.shared_passages(table(spark, texts).selectExpr("doc_id id", "text", "row")).collect()
+    n = len(ODD)
+    assert {x for r in got for x in (r.id, r.other_id)} == {*range(n, n + 20), n + 29, n + 30}
+    for r in got:
+        if r.id < n + 20:
+            assert r.similarity >= 0.8 and r.start <= 63 and r.end >= 127
+            a, b = texts[r.id].split()[r.start : r.end], texts[r.other_id].split()
+            assert abs(len(a) - (r.other_end - r.other_start)) < 10 and b
+
+
+def test_common_words():
+    rng = random.Random(13)
+    for _ in range(300):
+        a, b = (bytes(rng.choices(b"abc", k=rng.randint(0, 12))) for _ in range(2))
+        row = [0] * (len(b) + 1)
+        for x in a:
+            last = 0
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], last + 1 if x == y else max(row[j], row[j - 1])
+        parts = [[t[i : i + 1] for i in range(len(t))] for t in (a, b)]
+        assert passages.common_words(*parts) == row[-1]
+
+
+def test_pieces_maximise_the_score_and_decode(spark):
+    model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, rng = pieces.vocabulary(model_path), random.Random(14)
+    texts = [*ODD, "  two  spaces ▁ and\n\nlines\t", "the " * 300, "naïve café 😀"]
+    docs = table(spark, texts).selectExpr("doc_id id", "text", "row")
+    encoded = pieces.encode_pieces(docs, model_path)
+    assert all(r.round_trip and r.n_ids == len(r.ids) for r in encoded.collect())
+    decoded = {r.id: r.text for r in pieces.decode_pieces(encoded, model_path).collect()}
+    assert decoded == {k: t or "" for k, t in enumerate(texts)}
+    known = {b: k for k, b in enumerate(model.bytes) if k not in model.byte.values()}
+    for text in ["hello", " theory", " unbelievable", "".join(rng.choices("thequick", k=9))]:
+        best = [0.0] + [-1e9] * len(text)
+        for i, j in itertools.combinations(range(len(text) + 1), 2):
+            if (piece := known.get(text[i:j].encode())) is not None:
+                best[j] = max(best[j], best[i] + model.score[piece])
+        got = sum(model.score[k] for k in model.segment(text.encode()))
+        assert abs(got - best[-1]) < 1e-6
+
+
+def test_languages_on_held_out_texts(spark, sf_mid):
+    rows = languages.document_languages(spark, sf_mid).collect()
+    truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf_mid}/documents.parquet").collect()}
+    held = [r for r in rows if r.held_out]
+    assert len(rows) == len(truth)
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in rows)
+    assert sum(r.lang_pred == truth[r.doc_id] for r in held) > 0.97 * len(held)
+    assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_languages_of_odd_rows(spark):
+    docs = table(spark, ODD).selectExpr("doc_id id", "text", "row")
+    model = languages.train(table(spark, ODD).selectExpr("doc_id key", "text", "lang"))
+    assert model == {}
+    assert {r.lang_pred for r in languages.identify(docs, model).collect()} == {"und"}
+
+
+def test_similar_vectors_equal_all_pairs(spark):
+    import numpy as np
+
+    rng, rows = np.random.default_rng(15), []
+    for _ in range(60):
+        base = rng.normal(size=24)
+        for _ in range(4):
+            rows.append((base + rng.normal(size=24) * rng.choice([0, 0.1, 0.2]), int(rng.integers(2))))
+    vectors = [([float(x) for x in np.float32(v)], label) for v, label in rows]
+    odd = [(None, 1), ([], 1), ([0.0] * 24, 1), ([float("nan")] * 24, 1), ([None, 1.0], 1),
+           ([1.0, 2.0], None), ([1.0, 2.0], 1), ([2.0, 4.0], 1), (vectors[0][0], None)]
+    table_rows = [(k, v, label) for k, (v, label) in enumerate(vectors + odd)]
+    found = embeddings.similar_vectors(
+        spark.createDataFrame(table_rows, "id long, vector array<float>, label int")).collect()
+    links = {k: set() for k, _, _ in table_rows}
+    for (a, x, p), (b, y, q) in itertools.combinations(table_rows, 2):
+        bad = [v for v in (x, y) if not v or None in v or not np.isfinite(v).all() or not any(v)]
+        if p is None or p != q or bad or len(x) != len(y):
+            continue
+        x, y = np.array(x), np.array(y)
+        if x @ y / np.sqrt((x @ x) * (y @ y)) >= 0.98:
+            links[a].add(b)
+            links[b].add(a)
+    got = {r.id: r for r in found}
+    assert len(found) == len(table_rows)
+    total = sum(map(len, links.values()))
+    assert 0.98 * total <= sum(r.n_links for r in found) <= total
+    assert all(got[k].n_links <= len(links[k]) for k in links)
+    assert all(got[k].kept == (got[k].component_id == k) for k in links)
