@@ -343,7 +343,7 @@ def test_shared_passages(spark):
     assert {x for r in got for x in (r.id, r.other_id)} == {*range(n, n + 20), n + 29, n + 30}
     for r in got:
         if r.id < n + 20:
-            assert r.similarity >= 0.8 and r.start <= 63 and r.end >= 127
+            assert r.similarity >= 0.8 and 55 <= r.start <= r.end - 50 <= 85
             a, b = texts[r.id].split()[r.start : r.end], texts[r.other_id].split()
             assert abs(len(a) - (r.other_end - r.other_start)) < 10 and b
 
