@@ -74,6 +74,13 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(states[-1] >> (len(a) - len(b) + edits) & 1)
 
 
+def parities(line: str) -> int:
+    """Which characters, in 64 groups, occur an odd number of times; an edit changes two at most."""
+    codes = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+    odd = np.bincount(codes & 63, minlength=64) & 1
+    return int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0])
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """``id, line_no, line, line_hash`` of every line with a character other than white space."""
     return docs.select(
@@ -93,7 +100,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         plans: dict[int, tuple] = {}
         sent: set[int] = set()
         for batch in batches:
-            owner, keys, sizes = [], [], []
+            owner, keys, sizes, odd = [], [], [], []
             if len(sent) > 1_000_000:
                 sent.clear()
             for name, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -111,6 +118,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
                 wide = line.encode("utf-32-le")
                 keys += [xxhash.xxh3_64_intdigest(wide[s:e], seed) for seed, s, e in parts]
                 owner.append(name)
+                odd.append(parities(line))
                 sizes.append((indexed, len(parts)))
             if owner:
                 sizes = np.array(sizes)
@@ -119,17 +127,21 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
                     pa.array(np.repeat(np.array(owner, np.int64), sizes[:, 1])),
+                    pa.array(np.repeat(np.array(odd, np.int64), sizes[:, 1])),
                     pa.array(at < np.repeat(sizes[:, 0], sizes[:, 1])),
-                ], ["key", "line_hash", "indexed"])
-
-    keys = long_enough.mapInArrow(run, "key long, line_hash long, indexed boolean")
-    keys = store(keys.repartition("key").dropDuplicates(), "segments")
-    index, probe = keys.where("indexed"), keys.where("not indexed")
-    pairs = index.select("key", F.col("line_hash").alias("a")).join(
-        probe.select("key", F.col("line_hash").alias("b")), "key"
-    ).where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
+                ], ["key", "line_hash", "odd", "indexed"])
+
+    keys = store(
+        long_enough.mapInArrow(run, "key long, line_hash long, odd long, indexed boolean"),
+        "segments",
+    )
+    index = keys.where("indexed").select("key", F.col("line_hash").alias("a"), F.col("odd").alias("x"))
+    probe = keys.where("not indexed").select(
+        "key", F.col("line_hash").alias("b"), F.col("odd").alias("y"))
+    few = F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= 2 * edits
+    pairs = index.dropDuplicates(["key", "a"]).join(
+        probe, (index["key"] == probe["key"]) & (F.col("a") != F.col("b")) & few
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = store(pairs, "line-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
     texts = store(
