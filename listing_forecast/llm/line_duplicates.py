@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_forecast.llm.components import connected_components
-from listing_forecast.llm.tables import documents, pick, store
+from listing_forecast.llm.tables import blocks, documents, pick, store
 
 EDITS = 2
 #: Characters a line needs for each edit it may differ by; shorter lines must be equal.
@@ -74,11 +74,13 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(states[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def parities(line: str) -> int:
-    """Which characters, in 64 groups, occur an odd number of times; an edit changes two at most."""
-    codes = np.frombuffer(line.encode("utf-32-le"), np.uint32)
-    odd = np.bincount(codes & 63, minlength=64) & 1
-    return int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0])
+def parities(lines: list[bytes]) -> np.ndarray:
+    """For lines in UTF-32, which characters, in 64 groups, occur an odd number of times, as bits;
+    an edit changes two at most."""
+    codes = np.frombuffer(b"".join(lines), np.uint32)
+    owner = np.repeat(np.arange(len(lines)), [len(x) // 4 for x in lines])
+    odd = np.bincount(owner * 64 + (codes & 63), minlength=64 * len(lines)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         plans: dict[int, tuple] = {}
         sent: set[int] = set()
         for batch in batches:
-            owner, keys, sizes, odd = [], [], [], []
+            owner, keys, sizes, wides = [], [], [], []
             if len(sent) > 1_000_000:
                 sent.clear()
             for name, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -118,16 +120,17 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
                 wide = line.encode("utf-32-le")
                 keys += [xxhash.xxh3_64_intdigest(wide[s:e], seed) for seed, s, e in parts]
                 owner.append(name)
-                odd.append(parities(line))
+                wides.append(wide)
                 sizes.append((indexed, len(parts)))
             if owner:
                 sizes = np.array(sizes)
+                odd = np.concatenate([parities(x) for _, x in blocks(wides)])
                 at = np.arange(sizes[:, 1].sum())
                 at -= np.repeat(np.cumsum(sizes[:, 1]) - sizes[:, 1], sizes[:, 1])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
                     pa.array(np.repeat(np.array(owner, np.int64), sizes[:, 1])),
-                    pa.array(np.repeat(np.array(odd, np.int64), sizes[:, 1])),
+                    pa.array(np.repeat(odd, sizes[:, 1])),
                     pa.array(at < np.repeat(sizes[:, 0], sizes[:, 1])),
                 ], ["key", "line_hash", "odd", "indexed"])
 
