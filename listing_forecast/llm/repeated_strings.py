@@ -118,12 +118,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                             (F.col("low") == F.col("high")).alias("decided")),
         "repeated-anchors",
     )
-    # Strings that agree in all they cover are repeated, whatever others share with them.
-    again = repeated.where("not decided").groupBy("whole").count().where("count > 1")
-    edges = repeated.where("not decided").join(
-        again.select("whole", F.lit(True).alias("again")), "whole", "left"
-    ).select("row", "start", "count", F.coalesce("again", F.lit(False)).alias("decided"))
-    edges = store(edges, "edges")
+    # Strings that agree in all they cover are repeated, whatever others share with them; one of
+    # each stands for all when the rest is compared.
+    edges = repeated.where("not decided").select("row", "start", "count", "whole")
+    again = edges.groupBy("whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("one")
+    ).where("n > 1")
+    edges = store(
+        edges.join(again, "whole", "left").select(
+            "row", "start", "count", F.col("n").isNotNull().alias("decided"),
+            (F.col("one").isNull() | (F.col("one") == F.struct("row", "start"))).alias("compared"),
+        ),
+        "edges",
+    )
     some = repeated.select("row").distinct()
     texts = store(
         docs.join(some, "row", "left_semi").select("row", "text").dropDuplicates(["row"]),
@@ -151,7 +158,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     pa.array(known.astype(bool)),
                 ], ["row", "start", "string", "decided"])
 
-    listed = edges.groupBy("row").agg(F.collect_list(F.struct("start", "count", "decided")).alias("runs"))
+    listed = edges.where("compared").groupBy("row").agg(
+        F.collect_list(F.struct("start", "count", "decided")).alias("runs")
+    )
     windows = texts.join(listed, "row").select("row", "text", "runs").mapInArrow(
         split, "row long, start int, string long, decided boolean"
     )
