@@ -27,7 +27,7 @@ from listing_forecast.llm.tables import Words, blocks, documents, pick, runs, st
 
 CAPACITY = 2048
 END = np.uint32(0).tobytes()
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 #: Ranks are counted per length and group; groups keep a very common length off a single task.
 RANK_GROUPS = 512
 

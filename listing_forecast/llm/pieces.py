@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listing_forecast.llm.tables import BASE, INVERSE, blocks, documents, mix, pick, powers, runs, utf8
 
 SPACE = "▁"  # the marker for a space
-CACHE_CHUNKS = 1_000_000
+CACHE_CHUNKS = 600_000
 
 
 class DoubleArray:
