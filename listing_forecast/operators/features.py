@@ -41,11 +41,13 @@ def with_hash_side(df: DataFrame, key: str = "vehicle_id") -> DataFrame:
     return df.withColumn("side", hash_side(F.col(key)))
 
 
-def with_random_side(df: DataFrame, seed: int, train_share: float = 0.7) -> DataFrame:
-    """Adds ``side`` row by row at random; a vehicle may land on both sides. The same seed on
-    the same input and partitioning gives the same sides."""
+def with_random_side(df: DataFrame, seed: int, keys, train_share: float = 0.7) -> DataFrame:
+    """Adds ``side`` row by row; a vehicle may land on both sides. The side is drawn from a hash
+    of the seed and the row's ``keys``, so it depends neither on row order nor on partitions."""
+    steps = 1 << 30
+    draw = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(steps))
     return df.withColumn(
-        "side", F.when(F.rand(seed) < train_share, F.lit("train")).otherwise(F.lit("test"))
+        "side", F.when(draw < int(train_share * steps), F.lit("train")).otherwise(F.lit("test"))
     )
 
 
@@ -89,16 +91,9 @@ def one_hot_layout(index: DataFrame) -> DataFrame:
 
 ONE_HOT = "one_hot"
 INDEXED = "indexed"
-AUTO = "auto"
-# Largest number of binned cells (rows x one-hot slots) that ``auto`` trains one-hot on: the tree
-# learner keeps one integer per slot per row, so 4e9 cells is about 16 GB across the cluster.
-ONE_HOT_CELL_BUDGET = 4_000_000_000
 
 
-def fit_encoding(
-    train: DataFrame, categorical, numeric, encoding: str = ONE_HOT,
-    one_hot_budget: int = ONE_HOT_CELL_BUDGET,
-) -> list:
+def fit_encoding(train: DataFrame, categorical, numeric, encoding: str = ONE_HOT) -> list:
     """Fits the encoding stages on training rows and returns them as transformers.
 
     ``one_hot`` stages: one multi-column ``StringIndexer`` (one pass for all columns), a SQL
@@ -106,9 +101,7 @@ def fit_encoding(
     ``k - 1`` slots and a ``VectorAssembler``. ``indexed`` stages: the indexer and an assembler
     of the index columns, which keep their category metadata, so trees split on sets of codes
     directly; the vector has one slot per column instead of one per code, which keeps tree
-    training cost independent of vocabulary size. ``auto`` picks one-hot when the training rows
-    times the one-hot width fit ``one_hot_budget`` cells, indexed codes beyond it. The stages go
-    into the saved model, so scoring never refits them.
+    training cost independent of vocabulary size. The stages go into the saved model, so scoring never refits them.
     """
     categorical = list(categorical)
     indexer = StringIndexer(
@@ -117,9 +110,6 @@ def fit_encoding(
         stringOrderType="frequencyDesc",
         handleInvalid="keep",
     ).fit(train)
-    if encoding == AUTO:
-        width = sum(len(labels) - 1 for labels in indexer.labelsArray)
-        encoding = ONE_HOT if width * train.count() <= one_hot_budget else INDEXED
     if encoding == INDEXED:
         assembler = VectorAssembler(
             inputCols=[index_col(c) for c in categorical] + list(numeric),
@@ -153,13 +143,10 @@ def fit_encoding(
 def vector_parts(df: DataFrame, features: str = FEATURES) -> DataFrame:
     """Replaces a vector column by ``size``, ``indices`` and ``values`` of its non-zero entries.
 
-    The vector's own storage (sparse or dense) is read through its JSON form, so a wide sparse
-    vector is never expanded to a dense array.
+    The vector's own storage (sparse or dense) is read as it is, so a wide sparse vector is never
+    expanded to a dense array.
     """
-    stored = F.from_json(
-        F.to_json(F.struct(F.col(features).alias("v"))),
-        "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>",
-    )["v"]
+    stored = F.unwrap_udt(features)
     dense = stored["type"] == 1
     size = F.when(dense, F.size(stored["values"])).otherwise(stored["size"])
     positions = F.when(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.features import (
-    AUTO, FEATURES, ONE_HOT_CELL_BUDGET, fit_encoding, index_col, is_indexed, vec_col,
+    FEATURES, ONE_HOT, fit_encoding, index_col, is_indexed, vec_col,
 )
 from listing_forecast.session import spread
 
@@ -53,8 +53,7 @@ class FeatureSpec:
     categorical: tuple = CATEGORICAL
     numeric: tuple = NUMERIC_WITH_VIEWS
     label: str = "days"
-    encoding: str = AUTO
-    one_hot_budget: int = ONE_HOT_CELL_BUDGET
+    encoding: str = ONE_HOT
 
 
 def regressor(settings, label: str = "days"):
@@ -86,9 +85,7 @@ def fit_model(train: DataFrame, spec: FeatureSpec, settings) -> PipelineModel:
     cols = list(dict.fromkeys([*spec.categorical, *spec.numeric, spec.label]))
     rows = spread(train.select(*cols)).persist()
     try:
-        stages = fit_encoding(
-            rows, spec.categorical, spec.numeric, spec.encoding, spec.one_hot_budget
-        )
+        stages = fit_encoding(rows, spec.categorical, spec.numeric, spec.encoding)
         encoded = PipelineModel(stages=stages).transform(rows)
         estimator = regressor(settings, spec.label)
         if is_indexed(stages):
@@ -197,8 +194,15 @@ def staged_predictions(model: PipelineModel, df: DataFrame, keep: list) -> DataF
 
 
 def fit_single_split(df: DataFrame, feature: str, label: str) -> DecisionTreeRegressionModel:
-    """One depth-1 regression tree on a single numeric feature, no sampling."""
-    assembled = VectorAssembler(inputCols=[feature], outputCol=FEATURES).transform(df)
+    """One depth-1 regression tree on a single feature of 0 and 1, no sampling.
+
+    The feature is marked as two-valued: thresholds of plain numbers are looked for in a sample,
+    which can miss a rare value.
+    """
+    marked = F.col(feature).alias(feature, metadata={"ml_attr": {"name": feature, "type": "binary"}})
+    assembled = VectorAssembler(inputCols=[feature], outputCol=FEATURES).transform(
+        df.select(label, marked)
+    )
     return DecisionTreeRegressor(
         featuresCol=FEATURES, labelCol=label, maxDepth=1, minInstancesPerNode=1, maxBins=32,
         impurity="variance",

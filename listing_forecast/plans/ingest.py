@@ -201,7 +201,7 @@ def hash_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_row_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Side of every clean history row under a seeded 70/30 row split."""
     clean = ListingTables(spark, data_dir).history_clean().select("file_name", "line_no")
-    return with_random_side(clean, seed)
+    return with_random_side(clean, seed, ["file_name", "line_no"])
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

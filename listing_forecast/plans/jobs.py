@@ -23,7 +23,7 @@ from listing_forecast.operators.evaluation import metrics
 from listing_forecast.operators.forecasts import (
     audit, key_value_rows, prediction_records, with_forecast,
 )
-from listing_forecast.operators.features import AUTO
+from listing_forecast.operators.features import ONE_HOT
 from listing_forecast.operators.models import (
     BoostedSettings, FeatureSpec, ForestSettings, check_columns, fit_model, load_model, required_columns,
     save_model, score, tree_nodes,
@@ -82,12 +82,11 @@ def _features(spec: FeatureSpec, encoding: str) -> FeatureSpec:
 def train_boosted_export_heldout(
     spark: SparkSession, history_path: str, output_path: str, model_path: str,
     tree_dump_path: "str | None" = None, as_of=None, settings: BoostedSettings = BOOSTED_HELDOUT,
-    encoding: str = AUTO,
+    encoding: str = ONE_HOT,
 ) -> JobResult:
     """Boosted trees on the training side of the hash split; one JSON document per held-out
     vehicle with ``VEHICLE_ID``, ``PRED_DAYS`` and ``PREDICTED_DATE`` records. ``encoding``
-    chooses one-hot slots, indexed codes, or (``auto``, the default) one-hot while rows times
-    slots fit the cell budget and indexed codes beyond it."""
+    chooses one-hot slots (the default) or indexed codes."""
     rows = heldout_rows(history_rows(spark, history_path))
     model = fit_model(training_side(rows), _features(WITH_VIEWS, encoding), settings)
     save_model(model, model_path)
@@ -108,7 +107,7 @@ def train_boosted_export_heldout(
 
 def train_boosted_score_active(
     spark: SparkSession, history_path: str, active_path: str, output_path: str, model_path: str,
-    as_of=None, settings: BoostedSettings = BOOSTED_ACTIVE, encoding: str = AUTO,
+    as_of=None, settings: BoostedSettings = BOOSTED_ACTIVE, encoding: str = ONE_HOT,
 ) -> JobResult:
     """Boosted trees without page views; one JSON document per active vehicle."""
     history = history_rows(spark, history_path)
@@ -130,8 +129,8 @@ def train_boosted_score_active(
 
 def train_forest_score_active(
     spark: SparkSession, history_path: str, active_path: str, output_path: str,
-    heldout_output_path: str, model_path: str, as_of=None, prefix: str = "otb",
-    settings: ForestSettings = FOREST, encoding: str = AUTO,
+    heldout_output_path: str, model_path: str, prefix: str, as_of=None,
+    settings: ForestSettings = FOREST, encoding: str = ONE_HOT,
 ) -> JobResult:
     """Random forest; held-out and active key/value exports, train and test metrics and an
     audit of the scored active vehicles."""

@@ -25,6 +25,7 @@ from listing_forecast.plans.tables import (
 from listing_forecast.functions.dates import format_date
 from listing_forecast.functions.export import export_key as make_export_key
 from listing_forecast.plans.views import query
+from listing_forecast.sinks import write_key_values
 from listing_forecast.session import fresh_path, materialize
 
 # Run date used by the named queries: the inventory date of the listing feeds they read.
@@ -220,7 +221,9 @@ def heldout_key_value_export(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
     model, rows = _forest(spark, data_dir)
     scored = score(model, held_out_side(rows), keep=["vehicle_id", "days"])
     records = prediction_records(scored, "vehicle_id", as_of, with_label=True)
-    return key_value_rows(records, "vehicle_id", prefix)
+    out = fresh_path(spark, "heldout_key_values")
+    write_key_values(key_value_rows(records, "vehicle_id", prefix), out)
+    return jobs.read_key_value_table(spark, out)
 
 
 def export_key(spark: SparkSession, data_dir: str, prefix: str = KEY_PREFIX) -> DataFrame:
@@ -254,7 +257,7 @@ def score_snapshot_saved_model(spark: SparkSession, data_dir: str, as_of=RUN_DAT
     save_model(fit_model(training_side(rows), presets.NO_VIEWS, presets.BOOSTED_ACTIVE), model_path)
     out = fresh_path(spark, "snapshot_forecast")
     return jobs.score_snapshot_saved_model(
-        spark, t.path("snapshot_lines"), model_path, out, as_of=as_of, single_file=True
+        spark, t.path("snapshot_lines"), model_path, out, as_of=as_of
     ).outputs["flat"]
 
 

@@ -46,15 +46,14 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+#: Tasks that share the work on a table stored in a single file split.
+SINGLE_SPLIT_TASKS = 32
+
+
 def spread(df):
-    """``df`` over at least as many partitions as the cluster has task slots.
+    """``df``, dealt out to SINGLE_SPLIT_TASKS tasks if it is stored in a single file split.
 
-    A small table stored as one file split would otherwise be parsed, and a model trained, in a
-    single task. Rows are spread round-robin only when the input has fewer partitions than
-    slots; large inputs, which already arrive in many splits, are returned unchanged, so no
-    shuffle is added at scale.
+    Otherwise it would be parsed, and a model trained, in a single task. Any larger input keeps
+    its partitions. No result depends on how rows are dealt.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(SINGLE_SPLIT_TASKS) if df.rdd.getNumPartitions() == 1 else df

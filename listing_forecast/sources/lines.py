@@ -22,8 +22,8 @@ LINE_COLUMNS = ("file_name", "line_no", "value")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A line table stored as Parquet, spread over the cluster's task slots when it arrives in
-    fewer splits than that. Raises when the path does not exist."""
+    """A line table stored as Parquet; one in a single file split is spread over several tasks.
+    Raises when the path does not exist."""
     return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 

@@ -1,13 +1,14 @@
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_NO_VIEWS, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.features import (
-    category_index, fit_encoding, one_hot_layout, vector_parts,
+    category_index, fit_encoding, one_hot_layout, vector_parts, with_random_side,
 )
 from listing_forecast.operators.models import (
     BoostedSettings, FeatureSpec, ForestSettings, check_columns, feature_names, fit_model,
-    load_model, save_model, score, staged_predictions, tree_nodes, tree_weights,
+    fit_single_split,    load_model, save_model, score, staged_predictions, tree_nodes, tree_weights,
 )
 from listing_forecast.plans import modeling
 from listing_forecast.plans.tables import ListingTables, boosted_heldout_rows, held_out_side, training_side
@@ -176,16 +177,26 @@ def test_indexed_encoding_trains_scores_and_dumps(spark, scratch_dir):
     assert all(n["threshold"] is None for n in nodes if n["feature"] and " in {" in n["feature"])
 
 
-def test_auto_encoding_follows_the_cell_budget(spark):
-    from listing_forecast.operators.features import is_indexed
+def test_every_split_of_a_default_model_has_a_threshold(spark, scratch_dir):
+    path = f"{scratch_dir}/default"
+    save_model(fit_model(_rows(spark), FeatureSpec(), BoostedSettings(max_iter=2)), path)
+    splits = [n for n in tree_nodes(spark, path).collect() if n["feature"] is not None]
+    assert splits and all(n["threshold"] is not None for n in splits)
 
-    rows = _rows(spark)
-    roomy = fit_model(rows, FeatureSpec(encoding="auto"), BoostedSettings(max_iter=2, max_depth=2))
-    tight = fit_model(rows, FeatureSpec(encoding="auto", one_hot_budget=10),
-                      BoostedSettings(max_iter=2, max_depth=2))
-    assert not is_indexed(roomy.stages[:-1]) and is_indexed(tight.stages[:-1])
-    assert tight.stages[-1].numFeatures == len(CATEGORICAL) + len(NUMERIC_WITH_VIEWS)
-    assert score(tight, rows, keep=["vehicle_id"]).count() == rows.count()
+
+def test_single_split_finds_a_rare_value(spark):
+    rows = spark.range(400_000).selectExpr(
+        "cast(id < 20 as double) AS rare", "cast(if(id < 20, 90, 10) as double) AS days")
+    tree = fit_single_split(rows, "rare", "days")
+    assert [tree.predict(Vectors.dense(x)) for x in (0.0, 1.0)] == [10.0, 90.0]
+
+
+def test_random_side_does_not_depend_on_partitions(spark):
+    rows = spark.range(2000)
+    one = with_random_side(rows.coalesce(1), 7, ["id"])
+    many = with_random_side(rows.repartition(13), 7, ["id"])
+    assert sorted(one.collect()) == sorted(many.collect())
+    assert abs(one.where("side = 'train'").count() - 1400) < 100
 
 
 def test_single_valued_columns_give_empty_one_hot_blocks(spark):
