@@ -86,7 +86,7 @@ def hashed(vectors: DataFrame) -> DataFrame:
                     part = at[first : first + 2000]
                     x = np.stack([units[k] for k in part])
                     keys = buckets(x).view(np.int64)
-                    lists = lambda y: pa.ListArray.from_arrays(
+                    lists = lambda y: pa.ListArray.from_arrays(
                         np.arange(len(y) + 1, dtype=np.int32) * y[0].size, y.ravel())
                     taken = batch.take(pa.array(part))
                     yield pa.RecordBatch.from_arrays([
@@ -135,7 +135,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(good))
 
     kind = vectors.schema["id"].dataType.simpleString()
-    side = lambda c, v: once.select(
+    side = lambda c, v: once.select(
         F.col("id").alias(c), F.col("vector").alias(v), F.col("n").alias(f"n_{c}"))
     links = store(
         pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")

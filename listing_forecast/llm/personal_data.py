@@ -121,7 +121,7 @@ def scan(rows: DataFrame) -> DataFrame:
 
     return rows.select("id", "row", "text").mapInArrow(run, T.StructType([
         rows.schema["id"],
-        *T._parse_datatype_string(
+        *T.StructType.fromDDL(
             "row string, spans string, counts array<long>, words array<struct<value: string, "
             "word: string, start: long, end: long, context: long>>"
         ),

@@ -328,7 +328,7 @@ def test_repeated_strings_equal_brute_force(spark, window):
 
 def test_shared_passages(spark):
     rng = random.Random(12)
-    words = lambda n: sentence(rng, n).split()
+    words = lambda n: sentence(rng, n).split()
     passage, texts = words(70), [*ODD]
     for k in range(30):
         own = list(passage)
