@@ -36,3 +36,8 @@ def predicted_date(as_of: Column, days: Column) -> Column:
 def format_date(date: Column) -> Column:
     """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(date, DATE_FORMAT)
+
+
+def calendar_day(text: Column) -> Column:
+    """The date written yyyy-MM-dd, or null if the text is anything else or no real day."""
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -93,7 +93,7 @@ def rejection_rule(layout: Layout, header: "str | None") -> Column:
 def classify_lines(lines: DataFrame, layout: Layout, header: "str | None") -> DataFrame:
     """Every line with its trimmed text fields and ``rule`` (null for clean lines)."""
     return split_lines(lines, layout).select(
-        "file_name", "line_no", "value", *layout.columns,
+        "file_name", "line_no", "value", "n_fields", *layout.columns,
         rejection_rule(layout, header).alias("rule"),
     )
 
@@ -109,9 +109,9 @@ def typed_clean(classified: DataFrame, layout: Layout) -> DataFrame:
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The quarantine: non-header lines that failed a rule, with the rule."""
+    """The quarantine: non-header lines that failed a rule, with the rule and field count."""
     return classified.where(F.col("rule").isNotNull() & (F.col("rule") != "header")).select(
-        "file_name", "line_no", "value", "rule"
+        "file_name", "line_no", "value", "n_fields", "rule"
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.ml.regression import (
     DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor,
     RandomForestRegressionModel, RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
@@ -175,6 +175,20 @@ def feature_names(model: PipelineModel) -> list:
     return names
 
 
+def feature_blocks(model: PipelineModel) -> list:
+    """Input columns in feature order, each with the end of its slots in the feature vector."""
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
+    source = {name(c): c for c in labels for name in (vec_col, index_col)}
+    blocks, end = [], 0
+    for col in assembler.getInputCols():
+        column = source.get(col, col)
+        end += len(labels[column]) - 1 if column in labels and col == vec_col(column) else 1
+        blocks.append((column, end))
+    return blocks
+
+
 def staged_predictions(model: PipelineModel, df: DataFrame, keep: list) -> DataFrame:
     """``keep`` columns plus ``pred_1 .. pred_n``: the prediction of the model made of its first
     ``i`` trees, for every ``i``. All trees are evaluated in one pass over the rows."""
@@ -215,6 +229,41 @@ def stage_path(model_path: str, model: PipelineModel, index: int) -> str:
     return f"{model_path.rstrip('/')}/stages/{index:0{digits}d}_{model.stages[index].uid}"
 
 
+def stored_nodes(spark: SparkSession, model_path: str, model: PipelineModel) -> DataFrame:
+    """The saved ensemble's node table, with the ``treeID`` that a single tree lacks."""
+    nodes = spark.read.parquet(f"{stage_path(model_path, model, len(model.stages) - 1)}/data")
+    return nodes if "treeID" in nodes.columns else nodes.withColumn("treeID", F.lit(0))
+
+
+def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
+    """``feature, n_splits, importance``: each input column's share of a saved ensemble's gain.
+
+    A split gains the number of training rows at its node times the fall in variance, weighted
+    by its tree. A category column sums its slots; columns without splits have 0.
+    """
+    model = load_model(model_path)
+    weights = spark.createDataFrame(
+        list(enumerate(tree_weights(model))), "treeID int, tree_weight double"
+    )
+    blocks = feature_blocks(model)
+    slot = F.col("nodeData.split.featureIndex")
+    splits = stored_nodes(spark, model_path, model).where("nodeData.leftChild >= 0").select(
+        F.col("treeID").cast("int").alias("treeID"),
+        F.coalesce(*[F.when(slot < end, F.lit(name)) for name, end in blocks]).alias("feature"),
+        (F.col("nodeData.rawCount") * F.col("nodeData.gain")).alias("gain"),
+    )
+    gains = splits.join(weights, "treeID").groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n_splits"), F.sum(F.col("gain") * F.col("tree_weight")).alias("gain")
+    )
+    every = spark.createDataFrame([(name,) for name, _ in blocks], "feature string")
+    # One row per input column, so a window over all of them stays tiny.
+    total = F.sum("gain").over(Window.partitionBy())
+    return every.join(gains, "feature", "left").select(
+        "feature", F.coalesce("n_splits", F.lit(0)).cast("bigint").alias("n_splits"),
+        F.coalesce(F.when(total > 0, F.col("gain") / total), F.lit(0.0)).alias("importance"),
+    )
+
+
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """One row per node of every tree of a saved ensemble.
 
@@ -226,10 +275,7 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     written as ``column in {code,...}`` (those codes go left) with no threshold.
     """
     model = load_model(model_path)
-    last = len(model.stages) - 1
-    nodes = spark.read.parquet(f"{stage_path(model_path, model, last)}/data")
-    if "treeID" not in nodes.columns:
-        nodes = nodes.withColumn("treeID", F.lit(0))
+    nodes = stored_nodes(spark, model_path, model)
     weights = spark.createDataFrame(
         list(enumerate(tree_weights(model))), "treeID int, tree_weight double"
     )

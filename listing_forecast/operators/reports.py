@@ -57,12 +57,16 @@ def distinct_vehicles_by_market(clean: DataFrame, lg_config_k: int = 14) -> Data
 
 
 def repeated_vehicles(clean_with_value: DataFrame) -> DataFrame:
-    """Vehicles with two or more clean rows, with the spread of their labels."""
+    """Vehicles with two or more clean rows, with the spread of their labels.
+
+    Equal lines are counted first, so each line text is shuffled once at most.
+    """
+    lines = clean_with_value.groupBy("vehicle_id", "value", "days").agg(F.count(F.lit(1)).alias("n"))
     return (
-        clean_with_value.groupBy("vehicle_id")
+        lines.groupBy("vehicle_id")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("value").alias("n_lines_distinct"),
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_lines_distinct"),
             F.count_distinct("days").alias("n_days_values"),
             F.min("days").alias("min_days"),
             F.max("days").alias("max_days"),
@@ -114,6 +118,24 @@ def latest_per_vehicle(clean: DataFrame, fields: list) -> DataFrame:
     )
 
 
+def relist_gaps(rows: DataFrame) -> DataFrame:
+    """Sold vehicles offered again in a later week: ``vehicle_id, sold_on, relisted_on, gap_days``.
+
+    rows: vehicle_id, week, first_seen and sold_on, the last three as dates or null. A sale (a
+    vehicle and day) counts from the first week that reports it; it is relisted on the earliest
+    first_seen after it among the vehicle's rows of later weeks. Both sides of the join hold at
+    most one row per vehicle and calendar day, however many rows share a vehicle id.
+    """
+    sales = rows.where("sold_on is not null").groupBy("vehicle_id", "sold_on").agg(
+        F.min("week").alias("sale_week"))
+    offers = rows.where("first_seen is not null").groupBy("vehicle_id", "first_seen").agg(
+        F.max("week").alias("last_week"))
+    again = (F.col("first_seen") > F.col("sold_on")) & (F.col("last_week") > F.col("sale_week"))
+    found = sales.join(offers, "vehicle_id").where(again).groupBy("vehicle_id", "sold_on").agg(
+        F.min("first_seen").alias("relisted_on"))
+    return found.withColumn("gap_days", F.date_diff("relisted_on", "sold_on"))
+
+
 def unseen_categories(active: DataFrame, train: DataFrame, columns) -> DataFrame:
     """``(column, value, n_rows)``: values of scorable rows absent from the training rows.
 

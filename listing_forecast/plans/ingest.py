@@ -18,8 +18,8 @@ from listing_forecast.plans.tables import ListingTables
 from listing_forecast.session import fresh_path
 from listing_forecast.sinks import write_table
 from listing_forecast.sources import (
-    HISTORY, SNAPSHOT, drop_header, header_of, positional_columns, read_active, read_lines,
-    short_lines,
+    HISTORY, SNAPSHOT, drop_header, header_of, positional_columns, read_active,
+    read_line_files, read_lines, short_lines,
 )
 
 
@@ -37,7 +37,18 @@ def ingest_lines(
     classified line, which at full scale would be as large as the raw feed; each pass reads only
     the line columns and parses each line once. Returns the clean table as written.
     """
-    lines = read_lines(spark, lines_path)
+    return _ingest(read_lines(spark, lines_path), clean_path, quarantine_path, layout, on_short)
+
+
+def ingest_text_files(
+    spark: SparkSession, folder: str, clean_path: str, quarantine_path: str, layout=HISTORY,
+    on_short: str = "quarantine",
+) -> DataFrame:
+    """:func:`ingest_lines` for a folder of delivered text files."""
+    return _ingest(read_line_files(spark, folder), clean_path, quarantine_path, layout, on_short)
+
+
+def _ingest(lines: DataFrame, clean_path: str, quarantine_path: str, layout, on_short: str) -> DataFrame:
     header = header_of(lines)
     if on_short == "error":
         first = short_lines(lines, layout, header).orderBy("file_name", "line_no").first()
@@ -51,7 +62,7 @@ def ingest_lines(
     classified = cleaning.classify_lines(lines, layout, header)
     write_table(cleaning.typed_clean(classified, layout), clean_path)
     write_table(cleaning.rejected_lines(classified), quarantine_path)
-    return spark.read.parquet(clean_path)
+    return lines.sparkSession.read.parquet(clean_path)
 
 
 def ingest_active(spark: SparkSession, active_path: str, clean_path: str) -> DataFrame:

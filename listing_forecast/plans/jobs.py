@@ -7,6 +7,7 @@ with their category encodings, so scoring jobs never refit anything on the rows
 * :func:`train_boosted_export_heldout` - boosted trees with page views, held-out documents.
 * :func:`train_boosted_score_active`   - boosted trees without page views, active documents.
 * :func:`train_forest_score_active`    - random forest, held-out and active key/value lines.
+* :func:`train_and_score_text_feeds`   - boosted trees on delivered text files, snapshots scored.
 * :func:`score_snapshot_saved_model`   - a daily snapshot scored with a saved model, flat lines.
 * :func:`score_active_saved_model`     - active inventory scored with a saved model, documents.
 """
@@ -28,12 +29,15 @@ from listing_forecast.operators.models import (
     BoostedSettings, FeatureSpec, ForestSettings, check_columns, fit_model, load_model, required_columns,
     save_model, score, tree_nodes,
 )
+from listing_forecast.plans.ingest import ingest_text_files
 from listing_forecast.plans.presets import (
     BOOSTED_ACTIVE, BOOSTED_HELDOUT, FOREST, NO_VIEWS, WITH_VIEWS, active_boosted_rows,
     forest_training_rows, held_out_side, heldout_rows, training_side,
 )
 from listing_forecast.sinks import write_documents, write_flat, write_key_values, write_table
-from listing_forecast.sources import header_of, positional_columns, read_active, read_lines
+from listing_forecast.sources import (
+    HISTORY, SNAPSHOT, header_of, positional_columns, read_active, read_lines,
+)
 
 KEY = "vehicle_id"
 
@@ -112,18 +116,49 @@ def train_boosted_score_active(
     """Boosted trees without page views; one JSON document per active vehicle."""
     history = history_rows(spark, history_path)
     read_active(spark, active_path)
-    rows = active_boosted_rows(history)
-    model = fit_model(training_side(rows), _features(NO_VIEWS, encoding), settings)
-    save_model(model, model_path)
-    test_scored = score(model, held_out_side(rows), keep=[KEY, "days"])
-    report = metrics(test_scored, columns=("n_rows", "rmse", "mae"))
-    report_rows = report.collect()
+    model, report = _train_without_views(history, model_path, settings, encoding)
     active = active_rows(spark, active_path, model)
     scored = score(model, active, keep=[KEY])
     write_documents(prediction_records(scored, KEY, as_of), output_path)
     result = JobResult(model_path=model_path)
     result.outputs["documents"] = spark.read.schema(DOCUMENT_SCHEMA).json(output_path)
-    result.reports["test_metrics"] = spark.createDataFrame(report_rows, report.schema)
+    result.reports["test_metrics"] = report
+    return result
+
+
+def _train_without_views(history: DataFrame, model_path: str, settings, encoding: str) -> tuple:
+    """Fits boosted trees without page views on clean history and saves them; returns the model
+    and its held-out metrics."""
+    rows = active_boosted_rows(history)
+    model = fit_model(training_side(rows), _features(NO_VIEWS, encoding), settings)
+    save_model(model, model_path)
+    report = metrics(score(model, held_out_side(rows), keep=[KEY, "days"]),
+                     columns=("n_rows", "rmse", "mae"))
+    return model, history.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
+def train_and_score_text_feeds(
+    spark: SparkSession, history_folder: str, snapshot_folder: str, tables_path: str,
+    model_path: str, output_path: str, as_of=None, settings: BoostedSettings = BOOSTED_ACTIVE,
+    encoding: str = ONE_HOT,
+) -> JobResult:
+    """From delivered text files to forecasts: boosted trees without page views trained on a
+    folder of history files, and one flat JSON line per clean row of a folder of snapshot files.
+
+    The clean rows and the rejected lines of both feeds are kept as tables under ``tables_path``:
+    ``history``, ``history_rejected``, ``snapshot`` and ``snapshot_rejected``.
+    """
+    for folder in (history_folder, snapshot_folder):
+        spark.read.text(folder)  # raises if it is missing
+    history = ingest_text_files(
+        spark, history_folder, f"{tables_path}/history", f"{tables_path}/history_rejected", HISTORY)
+    ingest_text_files(
+        spark, snapshot_folder, f"{tables_path}/snapshot", f"{tables_path}/snapshot_rejected",
+        SNAPSHOT)
+    _, report = _train_without_views(history, model_path, settings, encoding)
+    result = score_snapshot_saved_model(
+        spark, f"{tables_path}/snapshot", model_path, output_path, as_of)
+    result.reports["test_metrics"] = report
     return result
 
 
@@ -244,5 +279,6 @@ HELDOUT_DOCUMENT_SCHEMA = (
 
 __all__ = [
     "train_boosted_export_heldout", "train_boosted_score_active", "train_forest_score_active",
+    "train_and_score_text_feeds",
     "score_snapshot_saved_model", "score_active_saved_model", "JobResult",
 ]

@@ -15,7 +15,7 @@ from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.evaluation import metrics
 from listing_forecast.operators.forecasts import key_value_rows, prediction_records, with_forecast
 from listing_forecast.operators.models import (
-    fit_model, fit_single_split, load_model, save_model, score,
+    feature_importance, fit_model, fit_single_split, load_model, save_model, score,
     staged_predictions, tree_nodes,
 )
 from listing_forecast.plans import jobs, presets
@@ -41,6 +41,12 @@ def _boosted(spark, data_dir):
     return model, rows
 
 
+def _saved_boosted(spark, data_dir) -> str:
+    path = fresh_path(spark, "boosted_heldout_model")
+    save_model(_boosted(spark, data_dir)[0], path)
+    return path
+
+
 def _forest(spark, data_dir):
     rows = forest_rows(ListingTables(spark, data_dir))
     model = fit_model(training_side(rows), presets.WITH_VIEWS, presets.FOREST)
@@ -128,14 +134,13 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_tree_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nodes of the boosted held-out model as saved by its training job."""
-    t = ListingTables(spark, data_dir)
-    model_path = fresh_path(spark, "boosted_heldout_model")
-    jobs.train_boosted_export_heldout(
-        spark, t.path("history_lines"), fresh_path(spark, "heldout_documents"), model_path,
-        as_of=RUN_DATE,
-    )
-    return tree_nodes(spark, model_path)
+    """Nodes of the saved boosted held-out model."""
+    return tree_nodes(spark, _saved_boosted(spark, data_dir))
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives days on sale: each input column's share of the boosted model's split gain."""
+    return feature_importance(spark, _saved_boosted(spark, data_dir))
 
 
 def single_split_tree(spark: SparkSession, data_dir: str) -> DataFrame:

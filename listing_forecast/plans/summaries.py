@@ -39,6 +39,11 @@ def repeated_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_vehicles(ListingTables(spark, data_dir).history_clean_with_value())
 
 
+def relist_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold vehicles that are offered again in a later weekly file, with the days between."""
+    return reports.relist_gaps(ListingTables(spark, data_dir).history_dates())
+
+
 def active_inventory_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorable active listings and their asking prices per market area."""
     return reports.active_inventory_by_market(ListingTables(spark, data_dir).active_clean())

@@ -11,12 +11,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_forecast.functions.dates import calendar_day
 from listing_forecast.operators import cleaning
 from listing_forecast.plans import presets
 from listing_forecast.sources import (
     HISTORY, SNAPSHOT, header_of, parse_lines, positional_columns, read_active, read_lines,
     select_positions, short_lines, table_path,
 )
+from listing_forecast.sources.layouts import HISTORY_DATES
 
 
 class ListingTables:
@@ -59,6 +61,18 @@ class ListingTables:
             *[cleaning.lenient_number(F.col(c)).alias(c) for c in cleaning.numeric_columns(HISTORY)],
         )
 
+    def history_dates(self) -> DataFrame:
+        """``vehicle_id, week, first_seen, sold_on`` of clean rows. The week is the date in the
+        file name; dates that are no real day are null."""
+        clean = cleaning.classify_lines(
+            self.history_lines, HISTORY_DATES, self.history_header).where(F.col("rule").isNull())
+        week = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)
+        return clean.select(
+            "vehicle_id", calendar_day(week).alias("week"),
+            calendar_day(F.col("first_seen")).alias("first_seen"),
+            calendar_day(F.col("sold_on")).alias("sold_on"),
+        )
+
     # Snapshot ----------------------------------------------------------------------------
     @cached_property
     def snapshot_lines(self) -> DataFrame:

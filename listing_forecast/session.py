@@ -36,6 +36,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_scratch(df, name: str):
+    """Writes ``df`` to a new folder under the work folder and reads it back."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Checkpoints ``df`` into the work folder (eagerly) and returns the checkpointed frame.
 

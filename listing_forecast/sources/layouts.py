@@ -4,7 +4,7 @@ Feeds are read by position, never by header name. A layout names the fields a jo
 output order, with their zero-based positions, and the minimum number of fields a line must have.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,11 @@ HISTORY = Layout(
     ),
 )
 
+# The history with the days on which a listing was first seen and sold.
+HISTORY_DATES = replace(
+    HISTORY, fields=(*HISTORY.fields, ("first_seen", 9), ("sold_on", 10))
+)
+
 # Daily inventory snapshot: comma-separated, at least 28 fields, no detail-page views.
 SNAPSHOT = Layout(
     name="snapshot",

@@ -9,13 +9,13 @@ wherever it occurs, so headers repeated inside or across files go too, while hea
 differently (other case, a byte-order mark, an extra field) stay and fall out as bad data later.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_forecast.functions.text import (
     count_from_fields, field_array, field_count, trim_controls,
 )
-from listing_forecast.session import spread
+from listing_forecast.session import spread, write_scratch
 from listing_forecast.sources.layouts import Layout
 
 LINE_COLUMNS = ("file_name", "line_no", "value")
@@ -28,21 +28,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text feed files as a line table.
+    """Raw text feed files in ``path``, folders inside it included, as a line table.
 
-    Each file is read whole and split on newlines, so line numbers are exact; one file must fit
-    in a task, which holds for daily and weekly feed files. The last empty piece after a final
-    newline is not a line.
+    A carriage return before the line feed belongs to the line end. Large files are read by
+    several tasks, so the lines are first stored under the work folder with their place in their
+    part of the file; the line counts of the parts before it complete the line number. Raises when
+    the path does not exist.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text")
+    files = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    stored = write_scratch(files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("value"),
+    ), "feed_lines")
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    pieces = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)).alias("pos", "value"),
+    parts = write_scratch(
+        stored.groupBy("file_name", "part")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+        .select("file_name", "part",
+                (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")),
+        "feed_parts",
     )
-    return pieces.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
+    return stored.join(parts, ["file_name", "part"]).select(
+        "file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "value"
     )
 
 

@@ -27,6 +27,8 @@ from listing_forecast.sources.layouts import HISTORY, SNAPSHOT, Layout
 from listing_forecast.sources.lines import header_of
 
 LINES_SCHEMA = "file_name string, line_no int, value string"
+TOTALS_SCHEMA = "dma_code string, n_rows long, sum_days double, min_days double, max_days double"
+VEHICLES_SCHEMA = "dma_code string, new_vehicles long"
 
 
 def read_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = None) -> DataFrame:
@@ -169,14 +171,15 @@ def market_summary_stream(
 
 
 def summarize(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current per-market summary from the durable partials of both queries."""
-    totals = spark.read.parquet(f"{state_dir}/totals").groupBy("dma_code").agg(
+    """The current per-market summary from the durable partials of both queries; empty until
+    the first clean row arrives."""
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{state_dir}/totals").groupBy("dma_code").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.sum("sum_days").alias("sum_days"),
         F.min("min_days").alias("min_days"),
         F.max("max_days").alias("max_days"),
     )
-    vehicles = spark.read.parquet(f"{state_dir}/vehicles").groupBy("dma_code").agg(
+    vehicles = spark.read.schema(VEHICLES_SCHEMA).parquet(f"{state_dir}/vehicles").groupBy("dma_code").agg(
         F.sum("new_vehicles").cast("bigint").alias("n_vehicles")
     )
     return totals.join(vehicles, "dma_code", "left").select(
@@ -197,15 +200,12 @@ def score_snapshot_stream(
 
     model = load_model(model_path)
     header = stream_header(spark, landing_dir, checkpoint_dir)
-    checked = {"done": False}
+    check_columns(model, cleaning.clean_snapshot(spark.createDataFrame([], LINES_SCHEMA), header))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = cleaning.classify_lines(batch, SNAPSHOT, header).persist()
         try:
             rows = cleaning.fill_zero(cleaning.typed_clean(classified, SNAPSHOT), NUMERIC_NO_VIEWS)
-            if not checked["done"]:
-                check_columns(model, rows)
-                checked["done"] = True
             scored = score(model, rows, keep=["vehicle_id"])
             _write_batch(flat_forecast(scored, as_of), output_dir, batch_id)
             _write_batch(cleaning.rejected_lines(classified), quarantine_dir, batch_id)

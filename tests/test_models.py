@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from listing_forecast.operators.features import (
     category_index, fit_encoding, one_hot_layout, vector_parts, with_random_side,
 )
 from listing_forecast.operators.models import (
-    BoostedSettings, FeatureSpec, ForestSettings, check_columns, feature_names, fit_model,
-    fit_single_split,    load_model, save_model, score, staged_predictions, tree_nodes, tree_weights,
+    BoostedSettings, FeatureSpec, ForestSettings, check_columns, feature_importance, feature_names,
+    fit_model, fit_single_split, load_model, save_model, score, staged_predictions, tree_nodes,
+    tree_weights,
 )
 from listing_forecast.plans import modeling
 from listing_forecast.plans.tables import ListingTables, boosted_heldout_rows, held_out_side, training_side
@@ -177,6 +180,23 @@ def test_indexed_encoding_trains_scores_and_dumps(spark, scratch_dir):
     assert all(n["threshold"] is None for n in nodes if n["feature"] and " in {" in n["feature"])
 
 
+def test_importance_agrees_with_the_tree_dump(spark, scratch_dir):
+    path = f"{scratch_dir}/importance"
+    model = fit_model(_rows(spark), FeatureSpec(), BoostedSettings(max_iter=1))
+    save_model(model, path)
+    found = {r["feature"]: r for r in feature_importance(spark, path).collect()}
+    assert set(found) == {*CATEGORICAL, *NUMERIC_WITH_VIEWS}
+    splits = Counter(n["feature"].split("=")[0] for n in tree_nodes(spark, path).collect()
+                     if n["feature"] is not None)
+    assert {k: r["n_splits"] for k, r in found.items() if r["n_splits"]} == splits
+    # With a single tree, Spark's own importances are the same shares, slot by slot.
+    own = Counter()
+    for name, share in zip(feature_names(model), model.stages[-1].featureImportances.toArray()):
+        own[name.split("=")[0]] += share
+    for name, row in found.items():
+        assert abs(row["importance"] - own[name]) < 1e-9
+
+
 def test_every_split_of_a_default_model_has_a_threshold(spark, scratch_dir):
     path = f"{scratch_dir}/default"
     save_model(fit_model(_rows(spark), FeatureSpec(), BoostedSettings(max_iter=2)), path)

@@ -19,7 +19,7 @@ def test_raw_text_files_become_a_line_table(spark, scratch_dir):
         fh.write("\n".join(second))
     lines = read_line_files(spark, folder)
     rows = sorted((os.path.basename(r["file_name"]), r["line_no"], r["value"]) for r in lines.collect())
-    assert rows == [("a.csv", i + 1, v) for i, v in enumerate(first + [""])] + [
+    assert rows == [("a.csv", i + 1, v.rstrip("\r")) for i, v in enumerate(first + [""])] + [
         ("b.csv", i + 1, v) for i, v in enumerate(second)
     ]
     header = header_of(lines)
@@ -30,6 +30,23 @@ def test_raw_text_files_become_a_line_table(spark, scratch_dir):
     assert parsed["V2"]["trim_id"] == "40001O"
 
 
+def test_line_numbers_of_files_read_in_parts(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "feeds", "2017")
+    os.makedirs(folder)
+    texts = {"a.csv": [f"a{i}," + "x" * (i % 37) for i in range(3000)], "b.csv": ["b0", "", "b2"]}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\r\n".join(lines) + "\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = read_line_files(spark, os.path.dirname(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((os.path.basename(r["file_name"]), r["line_no"], r["value"]) for r in rows)
+    assert got == [(n, i + 1, v) for n, lines in texts.items() for i, v in enumerate(lines)]
+
+
 def test_active_union_of_schemas_and_positions(spark, scratch_dir):
     base = "vehicle_id string, seller_id string, dma_code string, mileage int, price int, " \
            "photo_count int, vdp_views int, total_vehicles int, median_price int, make_id string, " \
