@@ -104,7 +104,9 @@ class WordTokenizer:
         """32-bit ids of each UTF-8 text."""
         for _, block in blocks(texts):
             words = Words(block)
-            _, one, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            # Each word once, at its first place; codes count up in order of appearance.
+            which, _ = pd.factorize(words.hashes)
+            one = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
             own = [block[t][s:e] for t, s, e in zip(
                 *(x[one].tolist() for x in (words.text, words.start, words.end)), strict=True)]
             if len(self.known) > CACHE_WORDS:
@@ -275,8 +277,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         *(kept.schema[c] for c in names),
         T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()),
     ])
-    # All pieces of a group are ranked by one task, so ranks never repeat.
-    return kept.repartition("_group").mapInArrow(run, schema)
+    # All pieces of a group are ranked by one task, so ranks never repeat. They are sorted, for a
+    # task that runs again must give the same ranks.
+    return kept.repartition("_group").sortWithinPartitions("doc_id", "piece", "length").mapInArrow(
+        run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
