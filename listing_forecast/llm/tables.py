@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,16 +43,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def _powers(base: np.uint64, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+#: The longest run of powers computed so far, by base.
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``; a worker keeps those that it has computed."""
-    return _powers(base, max(n - 1, 1).bit_length())[:n]
+    if len(_powers.get(int(base), ())) < n:
+        out = np.full(n + n // 8, base, np.uint64)
+        out[0] = 1
+        _powers[int(base)] = np.multiply.accumulate(out)
+    return _powers[int(base)][:n]
 
 
 def runs(first: np.ndarray, size: np.ndarray) -> np.ndarray:
