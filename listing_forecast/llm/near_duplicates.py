@@ -6,14 +6,16 @@ slot keeps the earliest. Two texts share a slot's point with a probability equal
 Jaccard similarity of their shingle counts, for any weights, at a cost that grows with the
 logarithm of a weight.
 
-Bands of slots give candidates. Within a band's bucket, members are compared with two members
-drawn by hash, not with each other, so a bucket of any size costs two comparisons a member; other
-bands draw others. Every candidate pair is verified on the texts' own shingle counts.
+Bands of slots give candidates. Within a band's bucket, members are compared with a few leaders
+first, which links most groups at a cost that grows with their size only; members that stay apart
+get new leaders until all of them are linked or compared. Every candidate pair is verified on the
+texts' own shingle counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as rounds
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +131,58 @@ def verified(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def linked_texts(docs: DataFrame, buckets: DataFrame, least: float) -> DataFrame:
+    """``node, component`` of the texts that links of similarity ``least`` or more connect, among
+    those that share a bucket (bucket, id); docs: id, text.
+
+    In each round some members lead their bucket: they are compared with its members of other
+    components, then leave it. A bucket is done when those left are one component. One leader is
+    the member that meets most others over all its buckets, such as the original of many copies;
+    further ones are drawn by hash, about four times as many in each round, until all have led.
+    """
+    groups = buckets.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
+    rest, seen, texts = buckets.withColumn("component", F.col("id")), None, None
+    for k in rounds():
+        mixed = rest.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+        ).where("low != high").select("bucket", "n")
+        rest = store(rest.join(mixed, "bucket"), "mixed-buckets")
+        if rest.isEmpty():
+            return groups
+        met = rest.groupBy("id").agg(F.sum("n").alias("met"))
+        centre = rest.join(met, "id").groupBy("bucket").agg(
+            F.max_by("id", F.struct("met", F.xxhash64("bucket", "id"))).alias("centre")
+        )
+        drawn = F.pmod(F.xxhash64("bucket", "id", F.lit(k)), F.lit(1 << 30)) / float(1 << 30)
+        rest = store(rest.join(centre, "bucket").select(
+            "bucket", "id", "component",
+            ((F.col("id") == F.col("centre")) | (drawn * F.col("n") < 4**k - 1)).alias("leads"),
+        ), "led-buckets")
+        leaders = rest.where("leads").select(
+            "bucket", F.col("id").alias("leader"), F.col("component").alias("own")
+        )
+        pairs = rest.join(leaders, "bucket").where("component != own").select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")
+        ).distinct()
+        pairs = store(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
+        seen = pairs if seen is None else seen.union(pairs)
+        if texts is None:  # later pairs are of the same texts
+            named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            texts = store(docs.join(named, "id", "left_semi").groupBy("id").agg(
+                F.max("text").alias("text")), "texts")
+        links = verified(
+            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"),
+            least,
+        )
+        groups = connected_components(
+            links.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))
+        )
+        rest = rest.where("not leads").join(
+            groups.withColumnRenamed("component", "now"), F.col("id") == F.col("node"), "left"
+        ).select("bucket", "id", F.coalesce("now", "id").alias("component"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``id, class_id, kept`` for every distinct id in ``docs`` (id, text).
 
@@ -147,26 +201,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     first = keyed.where("copy is not null").groupBy("copy").agg(F.min("id").alias("first"))
     texts = docs.join(first.select(F.col("first").alias("id")), "id", "left_semi")
     buckets = store(sign(texts).select("id", F.explode("bands").alias("bucket")), "bands")
-    drawn = buckets.groupBy("bucket").agg(
-        F.min_by("id", F.xxhash64("bucket", "id")).alias("one"),
-        F.max_by("id", F.xxhash64("bucket", "id")).alias("two"),
-    ).where("one != two")
-    pairs = buckets.join(drawn, "bucket").select(
-        "id", F.explode(F.array("one", "two")).alias("other")
-    ).where("id != other").select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
-    ).distinct()
-    pairs = store(pairs, "pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = store(
-        docs.join(named, "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")), "texts"
-    )
-    links = verified(
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"),
-        similarity,
-    )
-    groups = connected_components(links)
+    groups = linked_texts(docs, buckets, similarity)
     first = first.join(groups, F.col("first") == F.col("node"), "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")
     )

@@ -176,6 +176,26 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_near_duplicates_in_large_groups(spark):
+    """Made-up copies that resemble only their original, and two equal pages of a common template."""
+    rng = random.Random(15)
+    original, template = sentence(rng, 400).split(), sentence(rng, 300)
+    texts = []
+    for k in range(300):
+        copy = list(original)
+        for block in range(8):
+            copy[50 * block + rng.randrange(5, 45)] = f"changed{k}"
+        texts.append(" ".join(copy))
+    assert similarity(texts[0], texts[1]) < 0.8 <= similarity(texts[0], " ".join(original))
+    texts.insert(150, " ".join(original))
+    pages = [f"{template} {sentence(rng, 60)}" for _ in range(200)]
+    assert similarity(pages[0], pages[1]) < 0.8
+    texts += [*pages, pages[77] + " More."]
+    docs = table(spark, texts).selectExpr("doc_id id", "text")
+    got = {r.id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {k: 0 if k < 301 else 378 if k == 501 else k for k in range(502)}
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 
