@@ -1,10 +1,10 @@
 """Finds and sanitises personal data, with the words that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers. The words around them may
-identify the same person or account as well. How much a word tells is measured on the corpus:
+Patterns find e-mail addresses, IP addresses, card and phone numbers. Other words of the same texts
+may identify the same person or account as well. How much a word tells is measured on the corpus:
 the information it gives about a protected value (their pointwise mutual information), as a
 share of all the information that the value carries. Words over one threshold are generalised,
-over a higher one removed.
+over a higher one removed, wherever they stand in the texts that hold the value.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +24,9 @@ from listing_forecast.llm.tables import documents, pick, store
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Share of a protected value's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
-#: A word must stand beside the value in this many different contexts to count as evidence.
-MIN_CONTEXTS = 3
-#: Characters read on each side of a value.
-CONTEXT = 80
-MIN_LETTERS = 4
+#: A word must share this many different texts with the value to count as evidence: in a single text
+#: every rare word goes with the value equally well.
+MIN_TEXTS = 3
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,7 +34,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{%d,}" % MIN_LETTERS)
+WORD = re.compile(r"[^\W\d_]+")
 DIGIT = re.compile("[0-9]")
 
 
@@ -72,58 +69,58 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
-def neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """(value, word, start, end, context) for the words beside each span, other spans excluded."""
-    out = []
+def values(text: str, spans: list[tuple[int, int, int]]) -> list[str]:
+    """The distinct protected values of a text, each with its kind."""
+    out = set()
     for start, kind, end in spans:
         value = text[start:end].lower()
-        value = f"{KINDS[kind]}:" + (value if kind < 2 else "".join(DIGIT.findall(value)))
-        low, high = max(0, start - CONTEXT), min(len(text), end + CONTEXT)
-        context = xxhash.xxh3_64_intdigest((text[low:start] + "\n" + text[end:high]).encode())
-        for m in WORD.finditer(text, low, high):
-            a, b = m.span()
-            cut = a == low and a and text[a - 1].isalpha() or b == high < len(text) and (
-                text[b].isalpha())
-            if not cut and not any(a < e and s < b for s, _, e in spans):
-                out.append((value, m[0].lower(), a, b, context - (1 << 63)))
-    return out
-
-
-FOUND = pa.schema([
-    ("row", pa.string()), ("spans", pa.string()), ("counts", pa.list_(pa.int64())),
-    ("words", pa.list_(pa.struct([
-        ("value", pa.string()), ("word", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
-        ("context", pa.int64()),
-    ]))),
-])
+        out.add(f"{KINDS[kind]}:" + (value if kind < 2 else "".join(DIGIT.findall(value))))
+    return sorted(out)
+
+
+def other_words(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """The words of a text outside its spans, in lower case, with start and end."""
+    k, last = 0, 0
+    for m in WORD.finditer(text):
+        a, b = m.span()
+        while k < len(spans) and spans[k][0] < b:
+            last = max(last, spans[k][2])
+            k += 1
+        if a >= last:
+            yield m[0].lower(), a, b
 
 
 def scan(rows: DataFrame) -> DataFrame:
-    """Base spans, their counts by kind, and neighbouring words of each text; rows: id, row, text."""
+    """Base spans of each text, their counts by kind, its protected values, and the other words of
+    texts that have any; rows: id, row, text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, counts, words = [], [], []
+            spans, counts, held, ends, words = [], [], [], [0], []
             for text in batch.column("text").to_pylist():
                 found = base_spans(text or "")
                 spans.append(",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in found))
                 n = Counter(k for _, k, _ in found)
                 counts.append([n[k] for k in range(4)])
-                words.append([
-                    dict(zip(("value", "word", "start", "end", "context"), x, strict=True))
-                    for x in neighbours(text, found)
-                ] if found else [])
+                held.append(values(text, found) if found else [])
+                words += other_words(text, found) if found else ()
+                ends.append(len(words))
+            columns = zip(*words, strict=True) if words else ((), (), ())
+            parts = [pa.array(c, t) for c, t in
+                     zip(columns, (pa.string(), pa.int32(), pa.int32()), strict=True)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), batch.column("row"),
-                *(pa.array(x, f.type) for x, f in zip((spans, counts, words), list(FOUND)[1:],
-                                                      strict=True)),
-            ], ["id", *FOUND.names])
+                batch.column("id"), batch.column("row"), pa.array(spans, pa.string()),
+                pa.array(counts, pa.list_(pa.int64())), pa.array(held, pa.list_(pa.string())),
+                pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()),
+                    pa.StructArray.from_arrays(parts, ["word", "start", "end"])),
+            ], ["id", "row", "spans", "counts", "held", "words"])
 
     return rows.select("id", "row", "text").mapInArrow(run, T.StructType([
         rows.schema["id"],
         *T.StructType.fromDDL(
-            "row string, spans string, counts array<long>, words array<struct<value: string, "
-            "word: string, start: long, end: long, context: long>>"
+            "row string, spans string, counts array<long>, held array<string>, "
+            "words array<struct<word: string, start: int, end: int>>"
         ),
     ]))
 
@@ -145,21 +142,30 @@ def word_documents(rows: DataFrame) -> DataFrame:
 
 
 def disclosures(found: DataFrame, rows: DataFrame) -> DataFrame:
-    """``value, word, told``: words seen beside a value often enough, and the share of the
-    value's information that they tell."""
-    beside = found.select("row", F.explode("words").alias("w")).select("row", "w.*")
-    pairs = beside.groupBy("value", "word", "context").agg(
-        F.count_distinct("row").alias("n")
-    ).groupBy("value", "word").agg(F.sum("n").alias("both"), F.count("*").alias("contexts")).where(
-        F.col("contexts") >= MIN_CONTEXTS
+    """``value, word, told``: words that share enough texts with a value, and the share of the
+    value's information that they tell. Equal texts count once."""
+    copy = F.substring_index("row", "/", -1).alias("copy")
+    first = store(
+        found.groupBy(copy).agg(F.min("row").alias("row"), F.count("*").alias("n")), "first-copies"
     )
-    values = beside.select("value", "row").distinct().groupBy("value").agg(
-        F.count("*").alias("with_value")
-    )
-    total = found.count()
-    words = word_documents(rows).groupBy("word").agg(F.sum("n").alias("with_word"))
+    total, repeated = first.count(), first.where("n > 1")
+    held = found.select("row", F.explode("held").alias("value")).join(
+        first, "row", "left_semi"
+    ).distinct()
+    often = store(held.groupBy("value").agg(F.count("*").alias("with_value")).where(
+        F.col("with_value") >= MIN_TEXTS
+    ), "values")
+    held = store(held.join(often, "value", "left_semi"), "held-values")
+    pairs = found.join(held, "row", "left_semi").dropDuplicates(["row"]).select(
+        "row", F.array_distinct(F.col("words")["word"]).alias("words")
+    ).join(held, "row").select("value", F.explode("words").alias("word")).groupBy(
+        "value", "word"
+    ).agg(F.count("*").alias("both")).where(F.col("both") >= MIN_TEXTS)
+    single = rows.select("text", copy).join(repeated, "copy", "left_anti").select("text")
+    shared = rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]).select("text")
+    words = word_documents(single.union(shared)).groupBy("word").agg(F.sum("n").alias("with_word"))
     log = F.log(F.lit(float(max(total, 1))) / F.col("with_value"))
-    return pairs.join(words, "word").join(values, "value").select(
+    return pairs.join(words, "word").join(often, "value").select(
         "value", "word",
         F.when(log > 0, 1 + F.log(F.least(F.col("both") / F.col("with_word"), F.lit(1.0))) / log)
         .otherwise(0.0).alias("told"),
@@ -175,12 +181,15 @@ def find_personal_data(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows = docs.withColumn("row", F.concat_ws("/", "id", F.xxhash64("text")))
     found = store(scan(rows), "personal-data")
-    terms = found.select("row", F.explode("words").alias("w")).select(
-        "row", "w.value", "w.word", "w.start", "w.end"
-    ).join(disclosures(found, rows), ["value", "word"]).groupBy("row", "start", "end").agg(
-        F.max("told").alias("told")
-    ).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "told"))).alias("terms"))
-    return found.drop("words"), terms
+    told = found.select("row", F.explode("held").alias("value")).join(
+        disclosures(found, rows), "value"
+    ).groupBy("row", "word").agg(F.max("told").alias("told"))
+    terms = found.select("row", F.explode("words").alias("w")).select("row", "w.*").join(
+        told, ["row", "word"]
+    ).select("row", "start", "end", "told").distinct().groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "told"))).alias("terms")
+    )
+    return found.drop("held", "words"), terms
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,6 +306,21 @@ def test_words_that_disclose_a_value_go(spark):
     assert all(clean[k] == texts[k] for k in range(6, 66))
 
 
+def test_disclosing_words_go_from_whole_texts(spark):
+    """A made-up short name in the heading, far from the address in the footer; copies of one text
+    are no evidence against its other words."""
+    rng = random.Random(16)
+    texts = [f"Page of Zyx. {sentence(rng, 60)} Zyx says so. {sentence(rng, 60)} Mail: q@mail.example"
+             for _ in range(4)]
+    texts += [f"Page of others. {sentence(rng, 60)} He says so. Mail us." for _ in range(60)]
+    texts += [f"Quuxly {sentence(rng, 40)} p@mail.example"] * 5
+    clean = {r.doc_id: r.text for r in
+             personal_data.remove_personal_data(table(spark, texts)).collect()}
+    assert all("Zyx" not in clean[k] and "says so" in clean[k] for k in range(4))
+    assert all(clean[k] == texts[k] for k in range(4, 64))
+    assert all(clean[k] == texts[k].replace("p@mail.example", "[email]") for k in range(64, 69))
+
+
 def test_pipeline_handles_odd_and_empty_tables(spark):
     rng = random.Random(10)
     body = ["\n".join(sentence(rng, 15) for _ in range(5)) for _ in range(6)]
