@@ -41,3 +41,8 @@ def format_date(date: Column) -> Column:
 def calendar_day(text: Column) -> Column:
     """The date written yyyy-MM-dd, or null if the text is anything else or no real day."""
     return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def file_day(file_name: Column) -> Column:
+    """The date in a feed file's name (``history/yyyy-MM-dd/...``), or null if there is none."""
+    return calendar_day(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1))

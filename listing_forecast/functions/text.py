@@ -44,3 +44,9 @@ def trim_controls(field: Column) -> Column:
     """Remove U+0000 to U+0020 from both ends of a text field (a character-set trim, not a
     regular expression)."""
     return F.btrim(field, F.lit(EDGE_CONTROLS))
+
+
+def trim_id(vehicle_id: Column) -> Column:
+    """A vehicle id without the padding some feeds give it: U+0000 to U+0020 and the no-break
+    space U+00A0, at both ends."""
+    return F.btrim(vehicle_id, F.lit(EDGE_CONTROLS + "\u00a0"))

@@ -64,11 +64,6 @@ def require_present(df: DataFrame, columns) -> DataFrame:
     return df.where(cond)
 
 
-def to_numeric(df: DataFrame, columns) -> DataFrame:
-    """Text columns to doubles; unreadable text becomes null and never fails the job."""
-    return df.withColumns({c: lenient_number(F.col(c)) for c in columns})
-
-
 def fill_zero(df: DataFrame, columns) -> DataFrame:
     """Null and NaN become 0 in the numeric ``columns``; text columns are never touched."""
     return df.na.fill(0.0, subset=list(columns))

@@ -84,11 +84,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def sort_by(df: DataFrame, column: str) -> DataFrame:
-    """Ascending, text compared in binary order."""
-    return df.orderBy(F.col(column).asc())
-
-
 def preview(df: DataFrame, n: int = 20, order_by: list = None) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a top-n, not a full sort)."""
     ordered = df if not order_by else df.orderBy(*order_by)

@@ -77,7 +77,12 @@ def regressor(settings, label: str = "days"):
 
 
 def fit_model(train: DataFrame, spec: FeatureSpec, settings) -> PipelineModel:
-    """Fits encodings and the regressor on training rows only.
+    """Fits encodings and the regressor on training rows only."""
+    return fit_models(train, spec, [settings])[0]
+
+
+def fit_models(train: DataFrame, spec: FeatureSpec, settings: list) -> list:
+    """One model per entry of ``settings``, all on the same rows and the same encodings.
 
     The training rows are persisted while the encoders and trees make their passes, then
     released.
@@ -87,15 +92,17 @@ def fit_model(train: DataFrame, spec: FeatureSpec, settings) -> PipelineModel:
     try:
         stages = fit_encoding(rows, spec.categorical, spec.numeric, spec.encoding)
         encoded = PipelineModel(stages=stages).transform(rows)
-        estimator = regressor(settings, spec.label)
-        if is_indexed(stages):
-            # Every code of a column (plus the unseen bucket) needs its own bin.
-            widest = max(len(labels) for labels in stages[0].labelsArray) + 1
-            estimator.setMaxBins(max(settings.max_bins, widest))
-        fitted = estimator.fit(encoded)
+        models = []
+        for setting in settings:
+            estimator = regressor(setting, spec.label)
+            if is_indexed(stages):
+                # Every code of a column (plus the unseen bucket) needs its own bin.
+                widest = max(len(labels) for labels in stages[0].labelsArray) + 1
+                estimator.setMaxBins(max(setting.max_bins, widest))
+            models.append(PipelineModel(stages=[*stages, estimator.fit(encoded)]))
     finally:
         rows.unpersist()
-    return PipelineModel(stages=[*stages, fitted])
+    return models
 
 
 def required_columns(model: PipelineModel) -> list:
@@ -153,11 +160,6 @@ def tree_weights(model: PipelineModel) -> list:
     raise TypeError(f"not a tree model: {last!r}")
 
 
-def tree_text(model: PipelineModel) -> str:
-    """The fitted ensemble's own text dump (``toDebugString``), for logs."""
-    return ensemble(model).toDebugString
-
-
 def feature_names(model: PipelineModel) -> list:
     """Name of every feature slot: ``column=value`` for one-hot slots, the column otherwise."""
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
@@ -189,18 +191,34 @@ def feature_blocks(model: PipelineModel) -> list:
     return blocks
 
 
+def with_tree_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with ``_tree_0, _tree_1, ...``: what each tree of the model predicts by itself."""
+    check_columns(model, df)
+    out = PipelineModel(stages=model.stages[:-1]).transform(df)
+    for i, tree in enumerate(ensemble(model).trees):
+        out = tree.copy({tree.predictionCol: f"_tree_{i}"}).transform(out)
+    return out
+
+
+def prediction_range(model: PipelineModel, df: DataFrame, keep: list) -> DataFrame:
+    """``keep`` columns plus ``low, prediction, high``: least, mean and greatest prediction of a
+    forest's trees, as a rough interval around each forecast."""
+    trees = F.array(*[f"_tree_{i}" for i in range(len(ensemble(model).trees))])
+    mean = F.aggregate(trees, F.lit(0.0), lambda total, x: total + x) / F.size(trees)
+    low, high = F.array_min(trees), F.array_max(trees)
+    return with_tree_predictions(model, df).select(
+        *keep, low.alias("low"),
+        # Rounding of the mean must not carry it past equal trees.
+        F.least(F.greatest(mean, low), high).alias("prediction"), high.alias("high"),
+    )
+
+
 def staged_predictions(model: PipelineModel, df: DataFrame, keep: list) -> DataFrame:
     """``keep`` columns plus ``pred_1 .. pred_n``: the prediction of the model made of its first
     ``i`` trees, for every ``i``. All trees are evaluated in one pass over the rows."""
-    check_columns(model, df)
-    encoded = PipelineModel(stages=model.stages[:-1]).transform(df)
-    last = ensemble(model)
-    weights = tree_weights(model)
-    out = encoded
-    for i, tree in enumerate(last.trees):
-        out = tree.copy({tree.predictionCol: f"_tree_{i}"}).transform(out)
+    out = with_tree_predictions(model, df)
     running, cols = None, []
-    for i, w in enumerate(weights):
+    for i, w in enumerate(tree_weights(model)):
         term = F.col(f"_tree_{i}") * F.lit(w)
         running = term if running is None else running + term
         cols.append(running.alias(f"pred_{i + 1}"))

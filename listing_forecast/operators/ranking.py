@@ -6,7 +6,7 @@ ids, and a tiny table of per-partition counts (one row per partition) gives ever
 starting offset. The sorted rows are checkpointed once so both passes see the same partitioning.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_forecast.session import work_dir
@@ -48,6 +48,23 @@ def position_within(df: DataFrame, group: str, order: list, name: str) -> DataFr
     ).drop("_global", "_start")
 
 
-def asc_binary(column: str) -> Column:
-    """Ascending order by text in binary (code point) order."""
-    return F.col(column).asc()
+def running_totals(df: DataFrame, group: str, order: str, columns: list) -> DataFrame:
+    """``df`` with each of ``columns`` summed over the rows of its ``group`` up to this one in
+    ``order``. Rows of a group must differ in ``order``.
+
+    Every sorted partition adds up its own rows; the totals of the partitions before it complete
+    them, so a group may span any number of tasks.
+    """
+    work_dir(df.sparkSession)
+    placed = df.orderBy(group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    own = Window.partitionBy("_part", group).orderBy(order)
+    # One row per group and partition.
+    parts = placed.groupBy(group, "_part").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select(group, "_part", *[
+        F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns
+    ])
+    summed = placed.withColumns({c: F.sum(c).over(own) for c in columns})
+    return summed.join(F.broadcast(before), [group, "_part"]).withColumns(
+        {c: F.col(c) + F.col(f"_{c}") for c in columns}
+    ).drop("_part", *[f"_{c}" for c in columns])

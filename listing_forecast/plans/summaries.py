@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_forecast.constants import CATEGORICAL, NUMERIC_WITH_VIEWS
-from listing_forecast.operators import reports
+from listing_forecast.operators import drift, reports
 from listing_forecast.operators.features import (
     FEATURES, category_counts, category_index as index_categories, fit_encoding, one_hot_layout,
     vector_parts,
@@ -95,3 +95,10 @@ def unseen_active_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ListingTables(spark, data_dir)
     train = training_side(forest_rows(t))
     return reports.unseen_categories(t.active_clean(), train, CATEGORICAL)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far scorable active rows differ from the forest's training rows in each feature."""
+    t = ListingTables(spark, data_dir)
+    return drift.feature_drift(
+        training_side(forest_rows(t)), t.active_clean(), CATEGORICAL, NUMERIC_WITH_VIEWS)

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_forecast.functions.dates import calendar_day
+from listing_forecast.functions.dates import calendar_day, file_day
 from listing_forecast.operators import cleaning
 from listing_forecast.plans import presets
 from listing_forecast.sources import (
@@ -66,9 +66,8 @@ class ListingTables:
         file name; dates that are no real day are null."""
         clean = cleaning.classify_lines(
             self.history_lines, HISTORY_DATES, self.history_header).where(F.col("rule").isNull())
-        week = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)
         return clean.select(
-            "vehicle_id", calendar_day(week).alias("week"),
+            "vehicle_id", file_day(F.col("file_name")).alias("week"),
             calendar_day(F.col("first_seen")).alias("first_seen"),
             calendar_day(F.col("sold_on")).alias("sold_on"),
         )

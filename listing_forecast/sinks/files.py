@@ -1,5 +1,6 @@
 """File sinks: Parquet tables, JSON Lines documents and tab-separated key/value text."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +14,19 @@ def write_table(df: DataFrame, path: str, partition_by: list = None) -> None:
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list) -> None:
+    """Adds to the Parquet table at ``path`` the rows whose ``keys`` it does not hold yet, so a
+    repeated run adds nothing. A missing table is started."""
+    try:
+        stored = df.sparkSession.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        df = df.join(stored.select(*keys), keys, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
+
+
 def write_documents(df: DataFrame, path: str) -> None:
     """One JSON document per row (JSON Lines), replacing earlier output."""
     df.write.mode("overwrite").json(path)

@@ -37,7 +37,7 @@ def test_export_key_and_payload_text(spark):
         '{"prediction":[{"vehicle_id":"V1","days_infer":"30.0","predicted_days":"12",'
         '"predicted_date":"2017-06-24"}]}'
     )
-    assert df.select(export_key(F.col("vehicle_id"), "otb")).first()[0] == '"otb::V1"'
+    assert df.select(export_key(F.col("vehicle_id"), "demo")).first()[0] == '"demo::V1"'
 
 
 def test_records_are_ordered_by_whole_days(spark):
@@ -87,7 +87,7 @@ def test_hash_side_is_stable_and_about_seventy_percent(spark):
 
 def test_audit_counts_rows_vehicles_and_keys(spark):
     df = spark.createDataFrame([("A",), ("A",), ("B",)], "vehicle_id string")
-    row = audit(df, "vehicle_id", "otb").first()
+    row = audit(df, "vehicle_id", "demo").first()
     assert (row["n_rows"], row["n_vehicles"], row["n_keys"]) == (3, 2, 2)
 
 
