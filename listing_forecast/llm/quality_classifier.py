@@ -1,7 +1,7 @@
 """A learned quality score from the words and character runs of a text.
 
-Every word and every run of three to five bytes within a word is hashed to one of a fixed number of
-vectors. A text is the average of its vectors, and a softmax layer turns that into the chances of
+Every word, every pair of neighbours and every run of three to five bytes within a word is hashed to
+one of a fixed number of vectors. A text is the average of its vectors, and a softmax layer turns that into the chances of
 the labels. Vectors and layer are learned together by stochastic gradient descent, one text at a
 time. The layer is linear, so scoring needs only one number for each vector.
 """
@@ -31,12 +31,18 @@ def bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Text and bucket of every feature: each text's own mark, its words, and the byte runs within
-    words, the space before and after a word included."""
+    """Text and bucket of every feature: each text's own mark, its words, its pairs of neighbouring
+    words, and the byte runs within words, the space before and after a word included.
+
+    A pair is the same in either order, and a word that follows itself always makes the same pair,
+    so repetition is learnt once for all words.
+    """
     words = Words(texts)
+    pair = np.flatnonzero(words.text[1:] == words.text[:-1])
     found = [
         (np.arange(len(texts)), np.zeros(len(texts), np.int64)),
         (words.text, bucket(words.hashes)),
+        (words.text[pair], bucket(words.hashes[pair] ^ words.hashes[pair + 1])),
     ]
     data = np.frombuffer(b" " + b" ".join(texts) + b"      ", np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))

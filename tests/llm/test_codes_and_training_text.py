@@ -137,8 +137,8 @@ def test_features_stay_within_their_text():
     one, many = [quality_classifier.features([t])[1] for t in texts], quality_classifier.features(texts)
     for k, alone in enumerate(one):
         assert sorted(many[1][many[0] == k]) == sorted(alone)
-    # The text's mark, three words, and the runs of " abcdef " and " g ".
-    assert len(one[2]) == 1 + 2 + (6 + 5 + 4) + 1
+    # The text's mark, two words, their pair, and the runs of " abcdef " and " g ".
+    assert len(one[2]) == 1 + 2 + 1 + (6 + 5 + 4) + 1
 
 
 def test_held_out_quality(spark, sf_mid):
