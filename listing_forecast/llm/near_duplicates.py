@@ -6,20 +6,19 @@ slot keeps the earliest. Two texts share a slot's point with a probability equal
 Jaccard similarity of their shingle counts, for any weights, at a cost that grows with the
 logarithm of a weight.
 
-Bands of slots give candidates. Within a band's bucket, members are compared with a few leaders
-first, which links most groups at a cost that grows with their size only; members that stay apart
-get new leaders until all of them are linked or compared. Every candidate pair is verified on the
-texts' own shingle counts.
+Bands of slots give candidates. The members of a band's bucket are compared with a few leaders, at a
+cost that grows with their number only. Two members that are similar to each other, but not both to
+a leader, share shingles that the leader lacks; they meet again in smaller buckets of such shingles.
+Every candidate pair is verified on the texts' own shingle counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count as rounds
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_forecast.llm.components import connected_components
@@ -28,6 +27,11 @@ from listing_forecast.llm.tables import BASE, Words, blocks, documents, mix, pic
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
+#: Texts that lead a bucket, and how much longer they may be than its shortest text.
+LEADERS, LONGER = 4, 1.1
+#: If at most this many texts of a bucket are outside its largest component, all of them are compared
+#: with all others. The number grows fourfold in each round, which ends the search.
+FEW = 8
 U = np.uint64
 
 
@@ -87,7 +91,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sign(docs: DataFrame) -> DataFrame:
-    """``id, bands`` of every text with a word."""
+    """``id, size, bands`` of every text with a word; size is its number of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,12 +103,59 @@ def sign(docs: DataFrame) -> DataFrame:
                     pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)),
                     pa.array(keys.ravel()),
                 )
+                size = np.bincount(text, count, len(ids)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(ids + first)), lists], ["id", "bands"]
+                    [batch.column("id").take(pa.array(ids + first)), pa.array(size), lists],
+                    ["id", "size", "bands"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(run, f"id {kind}, bands array<long>")
+    return docs.select("id", "text").mapInArrow(run, f"id {kind}, size long, bands array<long>")
+
+
+class Pairs:
+    """Shingle counts of pairs of texts: ``total`` of both texts, as (pairs, 2), and how many
+    shingles they share, counting repeats.
+
+    text, shingle, count: entries of all texts, where text 2p and 2p + 1 are pair p; common: how many
+    of an entry's shingles the other text has too.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        text, shingle, count = shingle_counts(texts)
+        order = np.lexsort((text, shingle, text // 2))
+        self.text, self.shingle, self.count = text[order], shingle[order], count[order]
+        twin = np.flatnonzero(
+            (self.text[1:] // 2 == self.text[:-1] // 2) & (self.shingle[1:] == self.shingle[:-1]))
+        self.common = np.zeros(len(order), np.int64)
+        self.common[twin] = self.common[twin + 1] = np.minimum(self.count[twin], self.count[twin + 1])
+        self.total = np.bincount(self.text, self.count, len(texts)).reshape(-1, 2)
+        self.shared = np.bincount(self.text, self.common, len(texts))[::2]
+
+    def similar(self, least: float) -> np.ndarray:
+        """Whether each pair's weighted Jaccard similarity is ``least`` or more."""
+        return self.shared >= least * (self.total.sum(1) - self.shared) - 1e-9
+
+
+def pair_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Pairs]]:
+    """The batch's pairs (text_a, text_b) in blocks that bound a task's memory."""
+    left, right = utf8(batch.column("text_a")), utf8(batch.column("text_b"))
+    size = np.cumsum([len(a) + len(b) for a, b in zip(left, right, strict=True)])
+    cuts = np.flatnonzero(np.diff(size // (1 << 21))) + 1 if len(size) else []
+    for first, last in zip([0, *cuts], [*cuts, len(left)], strict=True):
+        if last > first:
+            both = [x for pair in zip(left[first:last], right[first:last], strict=True) for x in pair]
+            yield batch.slice(first, last - first), Pairs(both)
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) with ``text_a, text_b``. One text may lead very many pairs, so it is first copied
+    to several parts of them."""
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(32)))
+    leading = pairs.select("a", "part").distinct().join(
+        texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    return pairs.join(leading, ["a", "part"]).drop("part").join(
+        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
 
 def verified(pairs: DataFrame, least: float) -> DataFrame:
@@ -112,75 +163,144 @@ def verified(pairs: DataFrame, least: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = utf8(batch.column("text_a")), utf8(batch.column("text_b"))
-            good = np.zeros(len(left), bool)
-            both = [x for pair in zip(left, right, strict=True) for x in pair]
-            step = max(1, len(both) * (1 << 21) // (sum(map(len, both)) + 1) // 2) * 2
-            for at in range(0, len(both), step):
-                text, shingle, count = shingle_counts(both[at : at + step])
-                n = len(both[at : at + step]) // 2
-                total = np.bincount(text // 2, count, n)
-                order = np.lexsort((shingle, text // 2))
-                pair, shingle, count = text[order] // 2, shingle[order], count[order]
-                same = np.flatnonzero((pair[1:] == pair[:-1]) & (shingle[1:] == shingle[:-1]))
-                shared = np.bincount(pair[same], np.minimum(count[same], count[same + 1]), n)
-                good[at // 2 : at // 2 + n] = shared >= least * (total - shared) - 1e-9
-            yield batch.select(["a", "b"]).filter(pa.array(good))
+            for part, found in pair_blocks(batch):
+                yield part.select(["a", "b"]).filter(pa.array(found.similar(least)))
 
     kind = pairs.schema["a"].dataType.simpleString()
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def lacked_by_leader(pairs: DataFrame, least: float) -> DataFrame:
+    """``a, b, size, listed, unsure, shorter, shingles`` for pairs (a, b, smallest, text_a, text_b):
+    the shingles of member b that its leader a lacks, and whether b is shorter than a. smallest: size
+    of the shortest text in b's buckets.
+
+    Let two members be similar, one of them not to the leader. They have at least
+    ``least / (1 + least)`` of their summed sizes in common, and the leader holds no more of that than
+    it shares with either. The rest are shingles that it lacks. So if each member lists its own in any
+    one order, it need not go beyond the first ``listed``. If the leader could hold all they have in
+    common, one of them is ``unsure`` and the other is shorter than the leader.
+    """
+    share = least / (1 + least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, found in pair_blocks(batch):
+                lead, size = found.total.T
+                own = np.flatnonzero((found.text % 2 == 1) & (found.count > found.common))
+                own = own[np.argsort(found.text[own], kind="stable")]
+                more = (found.count - found.common)[own]
+                # The second copy of a shingle is another element than the first.
+                copy = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
+                element = mix(np.repeat(found.shingle[own], more) + BASE * (
+                    np.repeat(found.common[own], more) + copy).astype(U))
+                n = np.bincount(np.repeat(found.text[own] // 2, more), minlength=len(size))
+                # Of these, at least so many are shared with any similar member.
+                needed = np.ceil(share * (size + part.column("smallest").to_numpy()) - found.shared - 1e-6)
+                unsure = (needed <= 0) & ~found.similar(least)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("a"), part.column("b"), pa.array(size.astype(np.int64)),
+                    pa.array((n + 1 - np.maximum(needed, 1)).astype(np.int64)), pa.array(unsure),
+                    pa.array(size < lead), pa.ListArray.from_arrays(
+                        np.concatenate([[0], np.cumsum(n)]).astype(np.int32), element.view(np.int64)),
+                ], ["a", "b", "size", "listed", "unsure", "shorter", "shingles"])
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    return pairs.select("a", "b", "smallest", "text_a", "text_b").mapInArrow(
+        run, f"a {kind}, b {kind}, size long, listed long, unsure boolean, shorter boolean, "
+        "shingles array<long>")
+
+
+def smaller_buckets(members: DataFrame) -> DataFrame:
+    """``bucket, id, size, wanted``: a bucket for each shingle that members list, the rarest of a
+    leader's members first, and one for texts shorter than the leader and those unsure of them."""
+    each = members.select("a", "b", "size", "listed", F.size("shingles").alias("n"),
+                          F.explode("shingles").alias("shingle"))
+    often = each.groupBy("a", "shingle").agg(F.count("*").alias("often")).where("often > 1")
+    # All shingles that only one member has come before these.
+    own = Window.partitionBy("a", "b")
+    ranked = each.join(often, ["a", "shingle"]).withColumn(
+        "place", F.col("n") - F.count("*").over(own)
+        + F.row_number().over(own.orderBy("often", "shingle")))
+    return ranked.where("place <= listed").select(
+        F.xxhash64("a", "shingle").alias("bucket"), F.col("b").alias("id"), "size",
+        F.lit(True).alias("wanted"),
+    ).union(members.where("shorter or unsure").select(F.xxhash64("a"), "b", "size", "unsure"))
+
+
+def leaders(rest: DataFrame) -> DataFrame:
+    """``bucket, leader`` for buckets (bucket, id, size, n, smallest): texts that meet many others
+    over all their buckets, such as the original of many copies. Buckets that share members get the
+    same leaders, so that a text is compared with few."""
+    met = rest.groupBy("id").agg(F.sum("n").alias("met"))
+    fits = lambda size: size <= LONGER * F.col("smallest")
+    rank = F.struct("met", "id", "size")
+    classes = range(LEADERS)
+    centres = rest.where(fits(F.col("size"))).join(met, "id").groupBy("bucket").agg(*(
+        F.max(F.when(F.pmod(F.xxhash64("id"), F.lit(LEADERS)) == k, rank)).alias(f"c{k}") for k in classes))
+    best = rest.select("bucket", "id").join(centres, "bucket").groupBy("id").agg(
+        *(F.max(f"c{k}").alias(f"c{k}") for k in classes))
+    return rest.select("bucket", "id", "smallest").join(best, "id").groupBy("bucket").agg(F.array_compact(F.array(*(
+        F.max(F.when(fits(F.col(f"c{k}.size")), F.col(f"c{k}"))) for k in classes))).alias("best")
+    ).select("bucket", F.explode("best.id").alias("leader"))
+
+
 def linked_texts(docs: DataFrame, buckets: DataFrame, least: float) -> DataFrame:
     """``node, component`` of the texts that links of similarity ``least`` or more connect, among
-    those that share a bucket (bucket, id); docs: id, text.
+    those that share a bucket (bucket, id, size); docs: id, text.
 
-    In each round some members lead their bucket: they are compared with its members of other
-    components, then leave it. A bucket is done when those left are one component. One leader is
-    the member that meets most others over all its buckets, such as the original of many copies;
-    further ones are drawn by hash, about four times as many in each round, until all have led.
+    In each round every bucket's members are compared with its leaders. Those of buckets that are not
+    linked by then meet again in smaller buckets of shingles that the leader with most links lacks.
     """
-    groups = buckets.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
-    rest, seen, texts = buckets.withColumn("component", F.col("id")), None, None
-    for k in rounds():
-        mixed = rest.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low != high").select("bucket", "n")
-        rest = store(rest.join(mixed, "bucket"), "mixed-buckets")
+    kind = docs.schema["id"].dataType.simpleString()
+    groups = docs.sparkSession.createDataFrame([], f"node {kind}, component {kind}")
+
+    def mixed(rows: DataFrame, name: str) -> DataFrame:
+        """Rows of buckets that hold several components, with their number, the bucket's shortest text
+        and largest component (main), and how many texts are outside it."""
+        rows = rows.join(groups, F.col("id") == F.col("node"), "left").withColumn(
+            "component", F.coalesce("component", "id")).drop("node")
+        counts = rows.groupBy("bucket", "component").agg(
+            F.count("*").alias("n"), F.min("size").alias("smallest"), F.max("wanted").alias("wanted"))
+        apart = counts.groupBy("bucket").agg(
+            F.sum("n").alias("n"), F.min("smallest").alias("smallest"), F.count("*").alias("components"),
+            F.max(F.struct("n", "component")).alias("most"), F.max("wanted").alias("any"),
+        ).where("components > 1 and any").select(
+            "bucket", "n", "smallest", (F.col("n") - F.col("most.n")).alias("outside"),
+            F.col("most.component").alias("main"))
+        return store(rows.join(apart, "bucket"), name)
+
+    rest, texts, few = buckets.withColumn("wanted", F.lit(True)), None, FEW
+    while True:
+        rest = mixed(rest, "mixed-buckets")
         if rest.isEmpty():
             return groups
-        met = rest.groupBy("id").agg(F.sum("n").alias("met"))
-        centre = rest.join(met, "id").groupBy("bucket").agg(
-            F.max_by("id", F.struct("met", F.xxhash64("bucket", "id"))).alias("centre")
-        )
-        drawn = F.pmod(F.xxhash64("bucket", "id", F.lit(k)), F.lit(1 << 30)) / float(1 << 30)
-        rest = store(rest.join(centre, "bucket").select(
-            "bucket", "id", "component",
-            ((F.col("id") == F.col("centre")) | (drawn * F.col("n") < 4**k - 1)).alias("leads"),
-        ), "led-buckets")
-        leaders = rest.where("leads").select(
-            "bucket", F.col("id").alias("leader"), F.col("component").alias("own")
+        large = rest.where(F.col("outside") > few)
+        led = store(leaders(large), "leaders")
+        others = rest.where((F.col("outside") <= few) & (F.col("component") != F.col("main"))).select(
+            "bucket", F.col("id").alias("other"), F.col("component").alias("own"))
+        pairs = store(
+            rest.join(others, "bucket").where("component != own")
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+            .union(large.join(led, "bucket").where("id != leader").select("leader", "id")).distinct(),
+            "pairs",
         )
-        pairs = rest.join(leaders, "bucket").where("component != own").select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")
-        ).distinct()
-        pairs = store(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
-        seen = pairs if seen is None else seen.union(pairs)
         if texts is None:  # later pairs are of the same texts
             named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
             texts = store(docs.join(named, "id", "left_semi").groupBy("id").agg(
                 F.max("text").alias("text")), "texts")
-        links = verified(
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"),
-            least,
-        )
+        links = store(verified(with_texts(pairs, texts), least), "links")
         groups = connected_components(
-            links.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))
-        )
-        rest = rest.where("not leads").join(
-            groups.withColumnRenamed("component", "now"), F.col("id") == F.col("node"), "left"
-        ).select("bucket", "id", F.coalesce("now", "id").alias("component"))
+            links.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+        linked = links.groupBy(F.col("a").alias("leader")).agg(F.count("*").alias("linked"))
+        chosen = led.join(linked, "leader", "left").groupBy("bucket").agg(
+            F.max(F.struct(F.coalesce("linked", F.lit(0)), "leader")).getField("leader").alias("leader"))
+        apart = mixed(large.select("bucket", "id", "size", "wanted").join(chosen, "bucket").where(
+            "id != leader"), "unlinked-buckets")
+        members = apart.groupBy(F.col("leader").alias("a"), F.col("id").alias("b")).agg(
+            F.min("smallest").alias("smallest"))
+        rest = smaller_buckets(store(lacked_by_leader(with_texts(members, texts), least), "lacked"))
+        few *= 4
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -200,7 +320,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     )
     first = keyed.where("copy is not null").groupBy("copy").agg(F.min("id").alias("first"))
     texts = docs.join(first.select(F.col("first").alias("id")), "id", "left_semi")
-    buckets = store(sign(texts).select("id", F.explode("bands").alias("bucket")), "bands")
+    buckets = store(sign(texts).select("id", "size", F.explode("bands").alias("bucket")), "bands")
     groups = linked_texts(docs, buckets, similarity)
     first = first.join(groups, F.col("first") == F.col("node"), "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")

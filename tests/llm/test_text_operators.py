@@ -196,6 +196,29 @@ def test_near_duplicates_in_large_groups(spark):
     assert got == {k: 0 if k < 301 else 378 if k == 501 else k for k in range(502)}
 
 
+def test_near_duplicates_in_families_equal_all_pairs(spark):
+    """Made-up edits of two related texts, up to far beyond the threshold and of different lengths."""
+    rng = random.Random(21)
+    first = sentence(rng, 150).split()
+    second = first[:110] + sentence(rng, 40).split()
+    texts = []
+    for k in range(220):
+        copy = list((first, second)[k % 2])
+        for _ in range(rng.randint(0, 9)):
+            place = rng.randrange(len(copy))
+            copy[place : place + rng.randint(0, 2)] = rng.choice([[], ["new"], [f"new{k}"], ["more", f"new{k % 5}"]])
+        texts.append(" ".join(copy))
+    label = list(range(len(texts)))
+    links = [pair for pair in itertools.combinations(label, 2) if similarity(*(texts[k] for k in pair)) >= 0.8]
+    for _ in range(12):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert 20 < len(set(label)) < 200
+    docs = table(spark, texts).selectExpr("doc_id id", "text")
+    got = {r.id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == label
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 
