@@ -229,7 +229,7 @@ def smaller_buckets(members: DataFrame) -> DataFrame:
 
 
 def leaders(rest: DataFrame) -> DataFrame:
-    """``bucket, leader`` for buckets (bucket, id, size, n, smallest): texts that meet many others
+    """``bucket, leaders`` for buckets (bucket, id, size, n, smallest): texts that meet many others
     over all their buckets, such as the original of many copies. Buckets that share members get the
     same leaders, so that a text is compared with few."""
     met = rest.groupBy("id").agg(F.sum("n").alias("met"))
@@ -242,7 +242,7 @@ def leaders(rest: DataFrame) -> DataFrame:
         *(F.max(f"c{k}").alias(f"c{k}") for k in classes))
     return rest.select("bucket", "id", "smallest").join(best, "id").groupBy("bucket").agg(F.array_compact(F.array(*(
         F.max(F.when(fits(F.col(f"c{k}.size")), F.col(f"c{k}"))) for k in classes))).alias("best")
-    ).select("bucket", F.explode("best.id").alias("leader"))
+    ).select("bucket", F.col("best.id").alias("leaders"))
 
 
 def linked_texts(docs: DataFrame, buckets: DataFrame, least: float) -> DataFrame:
@@ -282,7 +282,11 @@ def linked_texts(docs: DataFrame, buckets: DataFrame, least: float) -> DataFrame
         pairs = store(
             rest.join(others, "bucket").where("component != own")
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-            .union(large.join(led, "bucket").where("id != leader").select("leader", "id")).distinct(),
+            .union(
+                # A text's buckets mostly have the same leaders.
+                large.join(led, "bucket").select("leaders", "id").distinct()
+                .select(F.explode("leaders").alias("leader"), "id").where("id != leader")
+            ).distinct(),
             "pairs",
         )
         if texts is None:  # later pairs are of the same texts
@@ -293,7 +297,7 @@ def linked_texts(docs: DataFrame, buckets: DataFrame, least: float) -> DataFrame
         groups = connected_components(
             links.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))))
         linked = links.groupBy(F.col("a").alias("leader")).agg(F.count("*").alias("linked"))
-        chosen = led.join(linked, "leader", "left").groupBy("bucket").agg(
+        chosen = led.select("bucket", F.explode("leaders").alias("leader")).join(linked, "leader", "left").groupBy("bucket").agg(
             F.max(F.struct(F.coalesce("linked", F.lit(0)), "leader")).getField("leader").alias("leader"))
         apart = mixed(large.select("bucket", "id", "size", "wanted").join(chosen, "bucket").where(
             "id != leader"), "unlinked-buckets")
