@@ -45,7 +45,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
         self.ends = np.zeros(self.model.get_vocab_size(), bool)
         for token, k in self.model.get_vocab().items():
             self.ends[k] = token.endswith("</w>")
@@ -83,7 +82,9 @@ class WordTokenizer:
     def learn(self, words: list[bytes]) -> None:
         """Numbers new words. One that ends in a mark gets a copy of its stem's ids and the
         mark's."""
-        stems = [x.decode().replace("Σ", "σ").lower() for x in words]  # σ has no special end form
+        # σ has no special end form. The tokenizer's own marks, such as the end of a text, count only
+        # as they are written.
+        stems = [x.decode() if b"<|" in x else x.decode().replace("Σ", "σ").lower() for x in words]
         marked = [len(x) > 1 and x[-1] in self.MARKS and y[-2].isalnum()
                   for x, y in zip(words, stems, strict=True)]
         stems = [x[:-1] if m else x for x, m in zip(stems, marked, strict=True)]
