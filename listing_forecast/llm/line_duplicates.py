@@ -146,7 +146,8 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         probe, (index["key"] == probe["key"]) & (F.col("a") != F.col("b")) & few
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = store(pairs, "line-pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
+    # Stored, so that Spark knows its size before it decides whether all lines must be shuffled.
+    named = store(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "similar")
     texts = store(
         long_enough.join(named, "line_hash", "left_semi").dropDuplicates(["line_hash"]), "lines"
     )
