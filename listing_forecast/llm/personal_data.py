@@ -70,11 +70,20 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def values(text: str, spans: list[tuple[int, int, int]]) -> list[str]:
-    """The distinct protected values of a text, each with its kind."""
+    """The distinct protected values of a text, each with its kind, and the wider ones they belong
+    to: an address's domain, the network of an IP, and the area of a phone number. Few people write
+    from one domain, so a word that gives it away narrows down who is meant."""
     out = set()
     for start, kind, end in spans:
         value = text[start:end].lower()
-        out.add(f"{KINDS[kind]}:" + (value if kind < 2 else "".join(DIGIT.findall(value))))
+        value = value if kind < 2 else "".join(DIGIT.findall(value))
+        out.add(f"{KINDS[kind]}:{value}")
+        if kind == 0:
+            out.add("domain:" + value.rpartition("@")[2])
+        elif kind == 1:
+            out.add("network:" + value.rpartition(".")[0])
+        elif kind == 3:
+            out.add(f"area:{value[:-7]}")
     return sorted(out)
 
 
@@ -148,7 +157,8 @@ def disclosures(found: DataFrame, rows: DataFrame) -> DataFrame:
     first = store(
         found.groupBy(copy).agg(F.min("row").alias("row"), F.count("*").alias("n")), "first-copies"
     )
-    total, repeated = first.count(), first.where("n > 1")
+    # Small tables are stored, so that Spark knows their size before it decides on shuffling texts.
+    total, repeated = first.count(), store(first.where("n > 1"), "repeated-texts")
     held = found.select("row", F.explode("held").alias("value")).join(
         first, "row", "left_semi"
     ).distinct()
@@ -181,9 +191,9 @@ def find_personal_data(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows = docs.withColumn("row", F.concat_ws("/", "id", F.xxhash64("text")))
     found = store(scan(rows), "personal-data")
-    told = found.select("row", F.explode("held").alias("value")).join(
-        disclosures(found, rows), "value"
-    ).groupBy("row", "word").agg(F.max("told").alias("told"))
+    told = store(found.select("row", F.explode("held").alias("value")).join(
+        store(disclosures(found, rows), "disclosures"), "value"
+    ).groupBy("row", "word").agg(F.max("told").alias("told")), "told")
     terms = found.select("row", F.explode("words").alias("w")).select("row", "w.*").join(
         told, ["row", "word"]
     ).select("row", "start", "end", "told").distinct().groupBy("row").agg(

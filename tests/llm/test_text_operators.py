@@ -78,6 +78,9 @@ def test_pieces_are_the_tokenizers_ids_and_fill_sequences(spark):
 
     model, rng = Tokenizer.from_file(TOKENIZER), random.Random(3)
     texts = [*ODD, *(sentence(rng, rng.randint(1, 900)) for _ in range(150))]
+    # The tokenizer's own marks, as they are written and otherwise, alone and within words.
+    texts += ["A <|endoftext|> b", "End<|endoftext|>Again. <|startoftext|>.", "<|ENDOFTEXT|> <|End", "ΑΣ<|x|>.",
+              "<|endoftext|>,<|endoftext|>a,"]
     rows = packing.pack_documents(table(spark, texts), TOKENIZER).collect()
     by_doc = {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
@@ -329,6 +332,17 @@ def test_words_that_disclose_a_value_go(spark):
     assert all(clean[k] == texts[k] for k in range(6, 66))
 
 
+def test_words_that_disclose_a_domain_go(spark):
+    """A made-up firm whose people each write from an address of their own."""
+    rng = random.Random(17)
+    texts = [f"{sentence(rng, 5)} Work at Vexmor, write to user{k}@vexmor.example today." for k in range(6)]
+    texts += [f"Work at home, {sentence(rng, 9)} today" for _ in range(60)]
+    clean = {r.doc_id: r.text for r in
+             personal_data.remove_personal_data(table(spark, texts)).collect()}
+    assert all("Vexmor" not in clean[k] and "Work at" in clean[k] and "today" in clean[k] for k in range(6))
+    assert all(clean[k] == texts[k] for k in range(6, 66))
+
+
 def test_disclosing_words_go_from_whole_texts(spark):
     """A made-up short name in the heading, far from the address in the footer; copies of one text
     are no evidence against its other words."""
