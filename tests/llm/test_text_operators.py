@@ -420,6 +420,42 @@ def test_shared_passages(spark):
             assert abs(len(a) - (r.other_end - r.other_start)) < 10 and b
 
 
+def test_shared_passages_with_changed_words(spark):
+    """Of passages with a tenth of their words changed, at least nine in ten are found."""
+    rng = random.Random(15)
+    known = sentence(rng, 4000).split()
+    words, texts, sizes = lambda n: rng.choices(known, k=n), [], (60, 100)
+    for n in sizes:
+        for _ in range(60):
+            passage = words(n)
+            changed = list(passage)
+            for k in rng.sample(range(n), n // 10):
+                changed[k] = rng.choice(known)
+            texts += [" ".join(words(70) + p + words(70)) for p in (passage, changed)]
+    rows = passages.shared_passages(table(spark, texts).selectExpr("doc_id id", "text")).collect()
+    assert all(r.id // 2 == r.other_id // 2 for r in rows)
+    found = Counter(r.id // 120 for r in {r.id // 2: r for r in rows}.values())
+    assert all(found[k] >= 54 for k in range(len(sizes)))
+
+
+def test_shared_passages_of_common_sentences(spark):
+    """Two documents share a passage whose sentences each stand in earlier and later ones too."""
+    rng = random.Random(16)
+    words = lambda n: sentence(rng, n).split()
+    parts = [words(20) for _ in range(3)]
+    around = [" ".join(words(50) + part + words(50)) for part in parts for _ in range(2)]
+    both = [" ".join(words(50) + sum(parts, []) + words(50)) for _ in range(2)]
+    texts = around[::2] + both + around[1::2]
+    rows = passages.shared_passages(table(spark, texts).selectExpr("doc_id id", "text")).collect()
+    assert {frozenset((r.id, r.other_id)) for r in rows} == {frozenset((3, 4))}
+    assert all(r.start <= 52 and r.end >= 108 for r in rows)
+
+
+def test_shared_passages_of_an_empty_table(spark):
+    none = table(spark, []).selectExpr("doc_id id", "text")
+    assert passages.shared_passages(none).count() == 0
+
+
 def test_common_words():
     rng = random.Random(13)
     for _ in range(300):
