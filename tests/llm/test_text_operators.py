@@ -451,6 +451,19 @@ def test_shared_passages_of_common_sentences(spark):
     assert all(r.start <= 52 and r.end >= 108 for r in rows)
 
 
+def test_shared_passages_that_repeat_themselves(spark):
+    """One word, or a few, over and over: a passage like any other, at any length."""
+    rng = random.Random(17)
+    words = lambda n: sentence(rng, n).split()
+    texts = []
+    for n in (1, 3, 7):
+        again = words(n)
+        texts += [" ".join(words(30) + (again * size)[:size] + words(30)) for size in (60, 3000)]
+    rows = passages.shared_passages(table(spark, texts).selectExpr("doc_id id", "text")).collect()
+    assert {frozenset((r.id, r.other_id)) for r in rows} == {
+        frozenset((k, k + 1)) for k in range(0, len(texts), 2)}
+
+
 def test_shared_passages_of_an_empty_table(spark):
     none = table(spark, []).selectExpr("doc_id id", "text")
     assert passages.shared_passages(none).count() == 0
