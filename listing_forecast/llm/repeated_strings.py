@@ -5,8 +5,8 @@ each window of WINDOW bytes is assigned to an anchor near its start, chosen by c
 equal windows have equal anchors. Only the anchors are exchanged, about one for every 30 bytes,
 with a hash of the string that all their windows share and one of all they cover. Most anchors
 are decided by that: strings that differ in the shared part have no equal window, strings that
-agree in all have only equal ones. The rest, at the edges of repeated passages, is decided
-window by window.
+agree in all have only equal ones. The rest, at the edges of repeated passages, is decided by
+sorting the windows themselves as suffixes.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_forecast.llm.suffix_runs import repeated_starts
 from listing_forecast.llm.tables import (
     BASE,
     INVERSE,
@@ -137,36 +138,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "texts-with-repeats",
     )
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column("row").to_numpy()
-            runs_of = batch.column("runs").to_pylist()
-            for first, block in blocks(utf8(batch.column("text"))):
-                hashes = Hashes(np.frombuffer(b"".join(block), np.uint8))
-                size = np.array([len(t) for t in block])
-                begin = np.cumsum(size) - size
-                parts = np.array([
-                    (k, r["start"], r["count"], r["decided"])
-                    for k in range(len(block)) for r in runs_of[first + k]
-                ], np.int64).reshape(-1, 4)
-                start = runs(parts[:, 1], parts[:, 2])
-                text, known = (np.repeat(parts[:, c], parts[:, 2]) for c in (0, 3))
-                at = begin[text] + start
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rows[first + text]), pa.array(start.astype(np.int32)),
-                    pa.array(hashes.of(at, at + window).view(np.int64)),
-                    pa.array(known.astype(bool)),
-                ], ["row", "start", "string", "decided"])
-
     listed = edges.where("compared").groupBy("row").agg(
         F.collect_list(F.struct("start", "count", "decided")).alias("runs")
     )
-    windows = texts.join(listed, "row").select("row", "text", "runs").mapInArrow(
-        split, "row long, start int, string long, decided boolean"
-    )
-    windows = store(windows, "edge-windows")
-    equal = windows.groupBy("string").count().where("count > 1").select("string")
-    single = windows.where("not decided").join(equal, "string", "left_semi")
+    total = edges.where("compared").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    single = repeated_starts(texts.join(listed, "row").select("row", "text", "runs"), window, total)
     every = repeated.where("decided").select("row", "start", "count").union(
         edges.where("decided").select("row", "start", "count")
     ).union(single.select("row", "start", F.lit(1))).groupBy("row").agg(

@@ -1,13 +1,14 @@
-"""Vector codes, learned quality and fill-in-middle against plain versions. All texts are made up."""
+"""Vector codes, learned quality, fill-in-middle and merged runs against plain versions. All texts are made up."""
 
 import hashlib
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 
-from listing_forecast.llm import fill_in_middle, quality_classifier, vector_codes
+from listing_forecast.llm import fill_in_middle, quality_classifier, suffix_runs, vector_codes
 
 ODD = [None, "", " \n\t ", "word", "a b c ", "  lead", "é́ ΑΣ. İ\n", "x" * 70_000, "y z\x0b" * 20_000,
        "has <P> inside", "< <S <M", "tail <", "S> P> M>"]
@@ -146,3 +147,16 @@ def test_held_out_quality(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
     held = found.where("held_out").join(labels, "doc_id").collect()
     assert sum(r.predicted == r.quality for r in held) >= 0.95 * len(held)
+
+
+@pytest.mark.parametrize("n_runs", [0, 1, 3, 8])
+def test_merged_runs_are_sorted_and_know_their_prefixes(n_runs):
+    rng = random.Random(n_runs)
+    runs = [sorted("".join(rng.choices("ab", k=9)).encode() for _ in range(rng.randint(0, 60)))
+            for _ in range(n_runs)]
+    got = list(suffix_runs.merge([suffix_runs.front_code(r) for r in runs], 9))
+    strings = [runs[r][k] for _, r, k in got]
+    assert strings == sorted(s for r in runs for s in r)
+    assert len({place[1:] for place in got}) == len(got)
+    assert [h for h, *_ in got[1:]] == [
+        len(os.path.commonprefix([a, b])) for a, b in zip(strings, strings[1:], strict=False)]

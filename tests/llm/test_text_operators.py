@@ -23,6 +23,7 @@ from listing_forecast.llm import (
     pieces,
     quality_rules,
     repeated_strings,
+    suffix_runs,
 )
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -372,8 +373,16 @@ def test_pipeline_handles_odd_and_empty_tables(spark):
         assert {r.doc_id for r in packed} == (left if texts else set())
 
 
+def test_repeated_strings_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "id long, text string")
+    assert repeated_strings.remove_repeats(docs).collect() == []
+
+
 @pytest.mark.parametrize("window", [80, 100])
-def test_repeated_strings_equal_brute_force(spark, window):
+def test_repeated_strings_equal_brute_force(spark, window, monkeypatch):
+    monkeypatch.setattr(suffix_runs, "RUN", 300)  # several runs a task, and several ranges
+    monkeypatch.setattr(suffix_runs, "RANGE", 500)
+    monkeypatch.setattr(suffix_runs, "TEXTS", 2)
     rng, texts = random.Random(11), [*ODD[:6], "é" * 300, "ab" * 200]
     shared = [sentence(rng, 60) for _ in range(4)]
     for _ in range(40):
