@@ -5,6 +5,10 @@ is kept as the number of bytes that it shares with the one before it, and the re
 common bounds and exchanged, and a loser tree merges the pieces of each range. The tree knows how
 much each waiting string shares with the last one that left, so two strings are compared only if
 they share equally much with it, and then only beyond that prefix.
+
+Runs hold the first HEAD bytes of each string as they are. The rest only has to tell equal strings
+from others, so a 128-bit digest of the whole string stands for it; with full strings, runs would
+take many times the space of the texts.
 """
 
 from __future__ import annotations
@@ -15,11 +19,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_forecast.llm.tables import utf8
 
+#: Bytes that a run keeps of a string, and those of its digest.
+HEAD, DIGEST = 32, 16
 #: Strings that a task sorts at a time, and those that one range of the merge should hold.
 RUN, RANGE = 50_000, 100_000
 #: Bounds come from every STEP-th string of one text in TEXTS; of fewer texts beyond SAMPLED
@@ -89,13 +96,17 @@ def repeated_starts(texts: DataFrame, length: int, total: int) -> DataFrame:
     start at these places of the text, ``total`` in all texts. Decided ones only serve as partners
     and are not returned. No texts give no rows.
     """
+    head = min(HEAD, length)
+    size = head + DIGEST
+
     def strings(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int, bool]]:
         found = batch.column("runs").to_pylist()
         for row, text, places in zip(batch.column("row").to_pylist(), utf8(batch.column("text")),
                                      found, strict=True):
             for r in places:
                 for at in range(r["start"], r["start"] + r["count"]):
-                    yield text[at : at + length], row, at, r["decided"]
+                    digest = xxhash.xxh3_128_digest(text[at : at + length])
+                    yield text[at : at + head] + digest, row, at, r["decided"]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +164,8 @@ def repeated_starts(texts: DataFrame, length: int, total: int) -> DataFrame:
                 continue
             runs = list(group)
             found, last = set(), None
-            for same, *place in merge([(r["known"], r["tails"]) for r in runs], length):
-                if same == length:
+            for same, *place in merge([(r["known"], r["tails"]) for r in runs], size):
+                if same == size:
                     found |= {last, tuple(place)}
                 last = tuple(place)
             found = [(runs[r], k) for r, k in found if not runs[r]["decided"][k]]
