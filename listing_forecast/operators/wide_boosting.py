@@ -1,0 +1,144 @@
+"""Boosted trees over thousands of one-hot slots, at the cost of a few dozen.
+
+Spark's trainer keeps and counts every slot of every row, so its cost grows with the number of
+codes. A tree of depth 3 splits on seven slots at most. The trees are therefore trained on the
+slots found so far, and one aggregation over all rows then compares every split with what each
+left-out slot would have gained at that node. Slots that do as well join in and the trees are
+trained again, until no node has a better split: the trees are those of training on all slots.
+"""
+
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from listing_forecast.session import fresh_path
+
+#: Up to so many slots, all are trained on at once.
+FEW_SLOTS = 128
+#: Left-out slots that may join in for one node and training.
+PER_NODE = 12
+#: Gains that differ by less than this share of a node's squares count as equal.
+ROUNDING = 1e-10
+KEPT_FEATURES = "kept_features"
+
+
+def fit_on_needed_slots(estimator: GBTRegressor, rows: DataFrame, slots: str, kept: set) -> list:
+    """The stages ``[slicer, model]`` that predict as ``estimator`` fitted on all features would.
+
+    ``slots`` holds the positions of the one-hot slots that a row sets. ``kept`` has the feature
+    positions to begin with, all numbers among them, and takes up those found.
+    """
+    features, label = estimator.getFeaturesCol(), estimator.getLabelCol()
+    estimator = estimator.copy({estimator.featuresCol: KEPT_FEATURES})
+    while True:
+        chosen = VectorSlicer(inputCol=features, outputCol=KEPT_FEATURES, indices=sorted(kept))
+        sliced = chosen.transform(rows).select(KEPT_FEATURES, label, slots)
+        model = estimator.fit(sliced)
+        found = better_slots(model, sliced, label, slots, kept)
+        if not found:
+            return [chosen, model]
+        kept |= found
+
+
+def stored_trees(model, spark) -> dict:
+    """Per tree of the model ``{node: (left, right, prediction)}``; a leaf's children are negative."""
+    path, trees = fresh_path(spark, "trees"), {}
+    model.write().save(path)
+    for tree, node, *what in spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild", "nodeData.prediction"
+    ).collect():
+        trees.setdefault(tree, {})[node] = what
+    return dict(sorted(trees.items()))
+
+
+def sides(nodes: dict, max_depth: int) -> list:
+    """``(node, leaves on its left, leaves on its right)`` for every node above ``max_depth``.
+
+    Leaves are numbered from left to right, as in the model's leaf column. A leaf that could have
+    been split has itself on the left and nothing on the right.
+    """
+    number = {node: i for i, node in enumerate(leaves_of(nodes))}
+    found = []
+
+    def visit(node, depth):
+        left, right, _ = nodes[node]
+        both = ([number[node]], []) if left < 0 else (visit(left, depth + 1), visit(right, depth + 1))
+        if depth < max_depth:
+            found.append((node, *both))
+        return both[0] + both[1]
+
+    visit(0, 0)
+    return found
+
+
+def leaves_of(nodes: dict) -> list:
+    return sorted(node for node, (left, *_) in nodes.items() if left < 0)
+
+
+def leaf_sums(model, trees: dict, rows: DataFrame, label: str, slots: str) -> DataFrame:
+    """``tree, leaf, slot, n, total, squares``: what the trees before ``tree`` left over of the label,
+    summed over the leaf's rows that set the slot; slot -1 has all rows of the leaf.
+
+    Rows are summed by slot and leaves first: what is left over depends on the leaves alone.
+    """
+    y, n = F.col(label), F.col("n")
+    sums = model.transform(rows, {model.leafCol: "_leaves"}).select(
+        y.cast("double").alias("y"), vector_to_array("_leaves").cast("array<int>").alias("leaves"),
+        F.explode(F.concat(F.array(F.lit(-1)), F.col(slots))).alias("slot"),
+    ).groupBy("leaves", "slot").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"),
+        F.sum(F.col("y") * F.col("y")).alias("squares"),
+    )
+    before, parts = F.lit(0.0), []
+    for (tree, nodes), weight in zip(trees.items(), model.treeWeights, strict=True):
+        leaf = F.get("leaves", F.lit(tree))
+        parts.append(F.struct(
+            F.lit(tree).alias("tree"), leaf.alias("leaf"), n.alias("n"),
+            (F.col("total") - n * before).alias("total"),
+            (F.col("squares") - 2 * before * F.col("total") + n * before * before).alias("squares"),
+        ))
+        values = F.array(*[F.lit(weight * nodes[node][2]) for node in leaves_of(nodes)])
+        before = before + F.get(values, leaf)
+    return sums.select("slot", F.explode(F.array(*parts)).alias("part")).groupBy(
+        "part.tree", "part.leaf", "slot"
+    ).agg(*[F.sum(f"part.{c}").alias(c) for c in ("n", "total", "squares")])
+
+
+def better_slots(model, rows: DataFrame, label: str, slots: str, kept: set) -> set:
+    """Left-out slots that would split a node of the model's trees at least as well as its split."""
+    spark = rows.sparkSession
+    trees = stored_trees(model, spark)
+    sums = leaf_sums(model, trees, rows, label, slots).persist()
+    try:
+        leaves = {(r.tree, r.leaf): (r.n, r.total, r.squares)
+                  for r in sums.where("slot = -1").collect()}
+        under = []
+        for tree, nodes in trees.items():
+            for node, *both in sides(nodes, model.getMaxDepth()):
+                parts = [[sum(x) for x in zip(*(leaves[tree, leaf] for leaf in side), strict=True)]
+                         for side in both if side]
+                n, total, squares = (sum(x) for x in zip(*parts, strict=True))
+                gain = sum(t * t / m for m, t, _ in parts) - total * total / n
+                least = max(gain - ROUNDING * squares, ROUNDING * squares)
+                under += [(tree, leaf, node, n, total, least) for leaf in both[0] + both[1]]
+        places = spark.createDataFrame(
+            under, "tree int, leaf int, node int, n_node bigint, total_node double, least double")
+        known = spark.createDataFrame([(i,) for i in sorted(kept | {-1})], "slot int")
+        n, total = F.col("n"), F.col("total")
+        n_rest, total_rest = F.col("n_node") - n, F.col("total_node") - total
+        fewest = model.getMinInstancesPerNode()
+        gains = sums.join(F.broadcast(known), "slot", "left_anti").join(
+            F.broadcast(places), ["tree", "leaf"]
+        ).groupBy("tree", "node", "slot", "n_node", "total_node", "least").agg(
+            F.sum("n").alias("n"), F.sum("total").alias("total")
+        ).where((n >= fewest) & (n_rest >= fewest)).withColumn(
+            "gain", total * total / n + total_rest * total_rest / n_rest
+            - F.col("total_node") * F.col("total_node") / F.col("n_node")
+        ).where("gain >= least")
+        best = Window.partitionBy("tree", "node").orderBy(F.desc("gain"), "slot")
+        found = gains.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PER_NODE)
+        return {r.slot for r in found.select("slot").distinct().collect()}
+    finally:
+        sums.unpersist()

@@ -1,17 +1,19 @@
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from helpers import normalized
 from listing_forecast.constants import CATEGORICAL, NUMERIC_NO_VIEWS, NUMERIC_WITH_VIEWS
 from listing_forecast.operators.features import (
     category_index, fit_encoding, one_hot_layout, vector_parts, with_random_side,
 )
 from listing_forecast.operators.models import (
     BoostedSettings, FeatureSpec, ForestSettings, check_columns, feature_importance, feature_names,
-    fit_model, fit_single_split, load_model, save_model, score, staged_predictions, tree_nodes,
-    tree_weights,
+    fit_model, fit_single_split, load_model, regressor, save_model, score, staged_predictions,
+    tree_nodes, tree_weights,
 )
 from listing_forecast.plans import modeling
 from listing_forecast.plans.tables import ListingTables, boosted_heldout_rows, held_out_side, training_side
@@ -197,6 +199,32 @@ def test_importance_agrees_with_the_tree_dump(spark, scratch_dir):
         assert abs(row["importance"] - own[name]) < 1e-9
 
 
+@pytest.mark.parametrize("settings", [BoostedSettings(), BoostedSettings(max_depth=4, step_size=0.1)])
+def test_boosted_trees_over_many_codes_are_those_of_all_slots(spark, scratch_dir, settings):
+    # Made-up rows: single models, makes and trims sell slowly; each model belongs to one make.
+    rows = spark.range(12_000).selectExpr(
+        "concat(id % 7, 'O') AS dma_code", "concat(id % 300 div 6, 'O') AS make_id",
+        "concat(id % 300, 'O') AS make_model_id", "concat(2010 + id % 5, 'O') AS model_year",
+        "concat(id % 211, 'O') AS trim_id", "cast(id * 37 % 1009 AS double) AS mileage",
+        "cast(id * 91 % 2003 AS double) AS price", "1.0D AS photo_count", "2.0D AS vdp_views",
+        "10 + id % 13 + if(id % 300 IN (17, 18, 250), 90, 0) + if(id % 300 div 6 = 9, 60, 0)"
+        " + if(id % 211 IN (3, 77) AND id % 7 = 2, 80, 0) + cast(id * 91 % 2003 AS double) / 400 AS days",
+    ).repartition(3, "price").persist()
+    model = fit_model(rows, FeatureSpec(), settings)
+    assert model.stages[-1].numFeatures < 200
+    stages = fit_encoding(rows, CATEGORICAL, NUMERIC_WITH_VIEWS)
+    encoded = PipelineModel(stages=stages).transform(rows)
+    every = PipelineModel(stages=[*stages, regressor(settings).fit(encoded)])
+    assert every.stages[-1].numFeatures > 500
+    dumps = []
+    for name, fitted in (("needed", model), ("every", every)):
+        save_model(fitted, f"{scratch_dir}/{name}")
+        dumps.append((normalized(tree_nodes(spark, f"{scratch_dir}/{name}").collect()),
+                      normalized(feature_importance(spark, f"{scratch_dir}/{name}").collect())))
+    assert dumps[0] == dumps[1]
+    assert len({n[3] for n in dumps[0][0] if n[3]}) > 3
+
+
 def test_every_split_of_a_default_model_has_a_threshold(spark, scratch_dir):
     path = f"{scratch_dir}/default"
     save_model(fit_model(_rows(spark), FeatureSpec(), BoostedSettings(max_iter=2)), path)
