@@ -199,10 +199,9 @@ def test_importance_agrees_with_the_tree_dump(spark, scratch_dir):
         assert abs(row["importance"] - own[name]) < 1e-9
 
 
-@pytest.mark.parametrize("settings", [BoostedSettings(), BoostedSettings(max_depth=4, step_size=0.1)])
-def test_boosted_trees_over_many_codes_are_those_of_all_slots(spark, scratch_dir, settings):
+def _rows_of_many_codes(spark):
     # Made-up rows: single models, makes and trims sell slowly; each model belongs to one make.
-    rows = spark.range(12_000).selectExpr(
+    return spark.range(12_000).selectExpr(
         "concat(id % 7, 'O') AS dma_code", "concat(id % 300 div 6, 'O') AS make_id",
         "concat(id % 300, 'O') AS make_model_id", "concat(2010 + id % 5, 'O') AS model_year",
         "concat(id % 211, 'O') AS trim_id", "cast(id * 37 % 1009 AS double) AS mileage",
@@ -210,6 +209,11 @@ def test_boosted_trees_over_many_codes_are_those_of_all_slots(spark, scratch_dir
         "10 + id % 13 + if(id % 300 IN (17, 18, 250), 90, 0) + if(id % 300 div 6 = 9, 60, 0)"
         " + if(id % 211 IN (3, 77) AND id % 7 = 2, 80, 0) + cast(id * 91 % 2003 AS double) / 400 AS days",
     ).repartition(3, "price").persist()
+
+
+@pytest.mark.parametrize("settings", [BoostedSettings(), BoostedSettings(max_depth=4, step_size=0.1)])
+def test_boosted_trees_over_many_codes_are_those_of_all_slots(spark, scratch_dir, settings):
+    rows = _rows_of_many_codes(spark)
     model = fit_model(rows, FeatureSpec(), settings)
     assert model.stages[-1].numFeatures < 200
     stages = fit_encoding(rows, CATEGORICAL, NUMERIC_WITH_VIEWS)
@@ -225,6 +229,27 @@ def test_boosted_trees_over_many_codes_are_those_of_all_slots(spark, scratch_dir
     assert len({n[3] for n in dumps[0][0] if n[3]}) > 3
 
 
+def test_forest_over_many_codes_trains_on_few_slots(spark, scratch_dir):
+    rows = _rows_of_many_codes(spark)
+    model = fit_model(rows, FeatureSpec(), ForestSettings())
+    names = feature_names(model)
+    assert model.stages[-1].numFeatures == len(set(names)) < 250
+    # The slow sellers among 500 codes are offered to the trees.
+    assert {"make_model_id=17O", "make_model_id=18O", "make_model_id=250O"} <= set(names)
+    path = f"{scratch_dir}/forest"
+    save_model(model, path)
+    nodes = tree_nodes(spark, path).collect()
+    trees = [[n for n in nodes if n["tree_id"] == i] for i in range(3)]
+    for r in score(model, rows, keep=rows.columns).where("mileage % 50 = 0").limit(60).collect():
+        values = {name: r[name] if name in NUMERIC_WITH_VIEWS
+                  else float(r[name.split("=")[0]] == name.split("=")[1]) for name in names}
+        assert sum(_walk(tree, values) for tree in trees) / 3 == pytest.approx(r["prediction"])
+    splits = Counter(n["feature"].split("=")[0] for n in nodes if n["feature"] is not None)
+    found = feature_importance(spark, path).collect()
+    assert {r["feature"]: r["n_splits"] for r in found} == {
+        c: splits[c] for c in [*CATEGORICAL, *NUMERIC_WITH_VIEWS]}
+
+
 def test_every_split_of_a_default_model_has_a_threshold(spark, scratch_dir):
     path = f"{scratch_dir}/default"
     save_model(fit_model(_rows(spark), FeatureSpec(), BoostedSettings(max_iter=2)), path)
