@@ -37,6 +37,15 @@ def test_lenient_number(spark):
         assert _one(spark, lenient_number(F.col("value")), text) == expected, repr(text)
 
 
+def test_padded_fields_are_trimmed(spark):
+    """Each kind of padding counts, also in one field only and around trailing empty fields."""
+    plain = history_line("V1")
+    lines = [HISTORY_HEADER, plain, *[plain.replace("V1", f"{c}V1{c}") for c in "\x00\t\r\x1f "], plain + ",,"]
+    table = line_table(spark, lines)
+    parsed = parse_lines(table, HISTORY, HISTORY_HEADER).select(*HISTORY.columns)
+    assert parsed.count() == 7 and parsed.distinct().count() == 1
+
+
 # Made-up feed lines for the test: repeats, padding, both ends of the days range and bad values.
 EDGE_LINES = [
     HISTORY_HEADER,

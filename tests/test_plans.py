@@ -1,5 +1,8 @@
 """Plan shape: filters reach the scans, columns are pruned, no Python evaluation in plans."""
 
+from pyspark.sql import functions as F
+
+from listing_forecast.functions import lenient_number
 from listing_forecast.plans import ingest, modeling, summaries
 from listing_forecast.plans.views import query
 
@@ -34,6 +37,14 @@ def test_no_python_evaluation_in_plans(spark, sf_small):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_numbers_are_read_without_a_trim(spark):
+    """The trim of a character set takes longer than all else that reading a number does."""
+    rows = spark.range(1).select(F.concat(F.lit("\t 7"), "id", F.lit("\r")).alias("text"))
+    read = rows.select(lenient_number(F.col("text")).alias("number"))
+    assert read.first()["number"] == 70.0
+    assert "trim" not in plan_text(read).lower()
+
+
 def test_views_answer_sql(spark):
     a = spark.createDataFrame([("x", 1), ("y", 2)], "k string, v int")
     out = query(spark, "SELECT sum(v) AS s FROM numbers", numbers=a).first()
