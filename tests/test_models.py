@@ -15,6 +15,7 @@ from listing_forecast.operators.models import (
     fit_model, fit_single_split, load_model, regressor, save_model, score, staged_predictions,
     tree_nodes, tree_weights,
 )
+from listing_forecast.operators.wide_trees import fit_on_needed_slots
 from listing_forecast.plans import modeling
 from listing_forecast.plans.tables import ListingTables, boosted_heldout_rows, held_out_side, training_side
 
@@ -211,6 +212,18 @@ def _rows_of_many_codes(spark):
     ).repartition(3, "price").persist()
 
 
+def test_trees_over_many_codes_train_without_a_vector_of_all_features(spark):
+    """Training rows hold the numbers and the slots they set; only rows to be scored are encoded."""
+    rows = spark.createDataFrame(
+        [([i % 3], 7.0, 50.0 if i % 3 == 1 else 10.0) for i in range(30)],
+        "slots array<int>, price double, days double")
+    stages = fit_on_needed_slots(regressor(BoostedSettings()), rows, "slots", {3: "price"}, {3})
+    encoded = spark.createDataFrame(
+        [(i, Vectors.sparse(4, {i: 1.0, 3: 7.0})) for i in range(3)], ["slot", "features"])
+    scored = PipelineModel(stages=stages).transform(encoded).orderBy("slot").collect()
+    assert [r.prediction for r in scored] == pytest.approx([10.0, 50.0, 10.0])
+
+
 @pytest.mark.parametrize("settings", [BoostedSettings(), BoostedSettings(max_depth=4, step_size=0.1)])
 def test_boosted_trees_over_many_codes_are_those_of_all_slots(spark, scratch_dir, settings):
     rows = _rows_of_many_codes(spark)
